@@ -2,7 +2,8 @@
 
 Money is summed as DECIMAL so totals do not depend on the order in which a
 distributed sum adds rows.  Ratios are computed in DECIMAL with a wide scale
-and rounded once with Spark's ``round``, which rounds half away from zero.
+(at least ten fractional digits) and rounded once with Spark's ``round``,
+which rounds half away from zero.  Arguments are column names or SQL text.
 """
 
 from __future__ import annotations
@@ -10,39 +11,27 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from feira.functions import sqltext as q
+
 MONEY = "decimal(38,2)"
 PCT = "decimal(38,1)"
 
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
+def half_up(c: str, places: int) -> Column:
+    """Round half away from zero and cast to ``decimal(38, places)``."""
+    return F.expr(q.half_up(c, places))
 
-def half_up(c: Column | str, places: int, out_type: str | None = None) -> Column:
-    """Round a decimal half away from zero and cast it to ``decimal(38, places)``."""
-    return F.round(_col(c), places).cast(out_type or f"decimal(38,{places})")
 
-
-def money(c: Column | str) -> Column:
+def money(c: str) -> Column:
     """Round to cents as ``decimal(38,2)``."""
-    return half_up(c, 2, MONEY)
-
+    return F.expr(q.half_up(c, 2))
 
-def ratio(num: Column | str, den: Column | str, places: int = 2) -> Column:
-    """``num / den`` rounded half away from zero; null when ``den`` is 0 or null.
 
-    Both sides are narrowed to ``decimal(20,s)`` first, which leaves Spark's
-    decimal division at least 14 fractional digits before the final rounding.
-    """
-    n = _col(num).cast("decimal(24,4)")
-    d = _col(den).cast("decimal(24,4)")
-    q = F.when(d != 0, n / d)
-    return half_up(q, places)
+def ratio(num: str, den: str, places: int = 2) -> Column:
+    """``num / den`` rounded half away from zero; null when ``den`` is 0 or null."""
+    return F.expr(q.ratio(num, den, places))
 
 
-def pct(num: Column | str, den: Column | str, places: int = 1) -> Column:
+def pct(num: str, den: str, places: int = 1) -> Column:
     """``100 * num / den`` rounded half away from zero; null when ``den`` is 0 or null."""
-    n = (_col(num).cast("decimal(24,4)") * F.lit(100)).cast("decimal(28,4)")
-    d = _col(den).cast("decimal(24,4)")
-    q = F.when(d != 0, n / d)
-    return half_up(q, places)
+    return F.expr(q.pct(num, den, places))

@@ -2,6 +2,7 @@
 
 Each parser is a single Spark expression: values that cannot be read become
 null instead of failing the job, so one bad row never stops a load.
+Arguments are column names or SQL expression text.
 """
 
 from __future__ import annotations
@@ -9,35 +10,25 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from feira.functions.text import strip_ws
+from feira.functions import sqltext as q
 
-# A plain decimal number: optional sign, digits with an optional fraction, and
-# an optional exponent.  Words such as 'inf' or 'NaN' and grouped forms such
-# as '1,2' do not match.
-PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+PLAIN_NUMBER = q.PLAIN_NUMBER
 
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
-def parse_number(c: Column | str) -> Column:
+def parse_number(c: str) -> Column:
     """The double that trimmed text denotes as a plain decimal number, else null."""
-    s = strip_ws(c)
-    return F.when(s.rlike(PLAIN_NUMBER), s.try_cast("double"))
+    return F.expr(q.number(c))
 
 
-def to_nullable_int(c: Column | str) -> Column:
+def to_nullable_int(c: str) -> Column:
     """The integer that trimmed text denotes as a decimal number ('01310', '1310.0' -> 1310).
 
     Text that is not a plain number, or whose value is not whole, gives null.
     """
-    s = strip_ws(c)
-    d = F.when(s.rlike(PLAIN_NUMBER), s.try_cast("decimal(38,10)"))
-    return F.when(d == F.floor(d), d.try_cast("bigint"))
+    return F.expr(q.whole_number(c))
 
 
-def parse_price(c: Column | str, dtype: str = "decimal(18,2)") -> Column:
+def parse_price(c: str, dtype: str = "decimal(18,2)") -> Column:
     """Read a price written in plain, comma-decimal or Brazilian notation.
 
     Trim, delete 'R$', trim again; if a comma remains, every '.' is a grouping
@@ -45,19 +36,20 @@ def parse_price(c: Column | str, dtype: str = "decimal(18,2)") -> Column:
     is rounded half away from zero to the scale of ``dtype``.  Unreadable,
     infinite or null text gives null.
     """
-    s = strip_ws(F.replace(strip_ws(c), F.lit("R$"), F.lit("")))
-    s = F.when(s.contains(","), F.translate(F.replace(s, F.lit("."), F.lit("")), ",", ".")).otherwise(s)
-    return F.when(s.rlike(PLAIN_NUMBER), s.try_cast(dtype))
+    return F.expr(q.price(c, dtype))
+
+
+def timestamp_digits(trimmed: str) -> Column:
+    """The runs of digits in a trimmed time text, as an array of strings."""
+    return F.expr(q.time_digits(trimmed))
 
 
-# Timestamp layouts.  They never match the same text, so the order in which
-# they are tried does not change the result.
-_ISO = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?)?$"
-_DAY_FIRST_MINUTES = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{1,2}$"
-_SLASH_DATE = r"^\d{1,2}/\d{1,2}/\d{4}$"
+def timestamp_from_digits(trimmed: str, digits: str) -> Column:
+    """Build the timestamp from a trimmed time text and its digit runs (see ``parse_mixed_timestamp``)."""
+    return F.expr(q.time_from_digits(trimmed, digits))
 
 
-def parse_mixed_timestamp(c: Column | str) -> Column:
+def parse_mixed_timestamp(c: str) -> Column:
     """Parse a time written in one of the extracts' layouts into ``timestamp_ntz``.
 
     After trimming, the accepted layouts are ``yyyy-MM-dd HH:mm:ss``; day-first
@@ -69,25 +61,7 @@ def parse_mixed_timestamp(c: Column | str) -> Column:
     The digit groups are pulled out once with ``regexp_extract_all``; the
     layout only decides which group is the day, month or year.  Fields go
     straight into ``try_make_timestamp_ntz``, so no time zone is involved and
-    impossible dates give null.
+    impossible dates give null.  For whole tables prefer the staged
+    ``feira.operators.cleaning.parse_order_times``.
     """
-    s = strip_ws(c)
-    parts = F.regexp_extract_all(s, F.lit(r"(\d+)"), 1)
-
-    def n(i: int) -> Column:
-        return F.element_at(parts, i).try_cast("int")
-
-    zero = F.lit(0)
-    no_seconds = F.lit(0).cast("decimal(16,6)")
-    seconds = F.when(F.size(parts) >= 6, F.concat_ws(".", F.slice(parts, 6, 2)).try_cast("decimal(16,6)")).otherwise(
-        no_seconds
-    )
-    iso = F.try_make_timestamp_ntz(n(1), n(2), n(3), F.coalesce(n(4), zero), F.coalesce(n(5), zero), seconds)
-    day_first = F.try_make_timestamp_ntz(n(3), n(2), n(1), n(4), n(5), no_seconds)
-    month_first_date = F.try_make_timestamp_ntz(n(3), n(1), n(2), zero, zero, no_seconds)
-    day_first_date = F.try_make_timestamp_ntz(n(3), n(2), n(1), zero, zero, no_seconds)
-    return (
-        F.when(s.rlike(_ISO), iso)
-        .when(s.rlike(_DAY_FIRST_MINUTES), day_first)
-        .when(s.rlike(_SLASH_DATE), F.coalesce(month_first_date, day_first_date))
-    )
+    return F.expr(q.timestamp(c))

@@ -1,15 +1,14 @@
-"""Text standardization: white space, title case, states and product categories."""
+"""Text standardization: white space, title case, states and product categories.
+
+Arguments are column names or SQL expression text; results are Columns.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Every character Python's str.isspace() accepts: Unicode white space plus the
-# ASCII file, group, record and unit separators.
-_WS_CLASS = r"[\s\x{1C}-\x{1F}]"
-_STRIP_PATTERN = rf"(?U)^{_WS_CLASS}+|{_WS_CLASS}+$"
-_WS_RUN_PATTERN = rf"(?U){_WS_CLASS}+"
+from feira.functions import sqltext as q
 
 # Canonical product categories, in the order the catalog lists them.
 CANONICAL_CATEGORIES = (
@@ -31,62 +30,50 @@ CANONICAL_CATEGORIES = (
 )
 
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
-def strip_ws(c: Column | str) -> Column:
+def strip_ws(c: str) -> Column:
     """Remove surrounding white space of any kind (tabs, no-break spaces included)."""
-    return F.regexp_replace(_col(c), _STRIP_PATTERN, "")
+    return F.expr(q.strip(c))
 
 
-def title_case(c: Column | str) -> Column:
+def title_case(c: str) -> Column:
     """Upper-case a letter at the start or after a non-letter; lower-case the rest.
 
     The text is cut before every letter that follows a non-letter, so each
     piece starts with a letter and ``initcap`` capitalizes only that letter:
     ``mogi-mirim`` becomes ``Mogi-Mirim`` and ``D'OESTE`` becomes ``D'Oeste``.
     """
-    pieces = F.split(_col(c), r"(?<=\P{L})(?=\p{L})")
-    return F.array_join(F.transform(pieces, lambda p: F.initcap(p)), "")
+    return F.expr(q.title(c))
 
 
-def standardize_city(c: Column | str) -> Column:
+def standardize_city(c: str) -> Column:
     """City name: strip white space, then title case; null stays null."""
-    return title_case(strip_ws(c))
+    return F.expr(q.title(q.strip(c)))
 
 
-def standardize_state(c: Column | str) -> Column:
+def standardize_state(c: str) -> Column:
     """State code: strip white space, then upper case; null stays null."""
-    return F.upper(strip_ws(c))
+    return F.expr(q.state(c))
 
 
-def normalize_category(c: Column | str) -> Column:
+def normalize_category(c: str) -> Column:
     """Snake-case spelling of a category as typed by a seller.
 
     Missing becomes ``unknown``; otherwise strip, lower-case, turn each run of
     white space into ``_`` and delete everything but ``a-z`` and ``_`` (accents,
     digits and punctuation are deleted, not transliterated).  Blank text gives ''.
     """
-    c = _col(c)
-    snake = F.regexp_replace(F.lower(strip_ws(c)), _WS_RUN_PATTERN, "_")
-    return F.when(c.isNull(), F.lit("unknown")).otherwise(F.regexp_replace(snake, "[^a-z_]", ""))
+    return F.expr(q.normalize_category(c))
 
 
-def canonicalize_category(c: Column | str, vocabulary: tuple[str, ...] = CANONICAL_CATEGORIES) -> Column:
+def canonicalize_category(c: str, vocabulary: tuple[str, ...] = CANONICAL_CATEGORIES) -> Column:
     """Map a normalized category to the vocabulary entry equal to it ignoring '_'.
 
     Values with no match pass through unchanged.  The vocabulary is a literal
     map inside the expression, so no join or shuffle is involved.
     """
-    c = _col(c)
-    pairs = []
-    for name in vocabulary:
-        pairs += [F.lit(name.replace("_", "")), F.lit(name)]
-    lookup = F.create_map(*pairs)
-    return F.coalesce(F.try_element_at(lookup, F.replace(c, F.lit("_"), F.lit(""))), c)
+    return F.expr(q.canonicalize_category(c, vocabulary))
 
 
-def clean_category(c: Column | str) -> Column:
+def clean_category(c: str, vocabulary: tuple[str, ...] = CANONICAL_CATEGORIES) -> Column:
     """Normalize, then canonicalize a raw category."""
-    return canonicalize_category(normalize_category(c))
+    return F.expr(q.canonicalize_category(f"({q.normalize_category(c)})", vocabulary))

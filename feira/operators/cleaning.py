@@ -13,8 +13,14 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feira.functions.parse import parse_mixed_timestamp, parse_number, parse_price, to_nullable_int
-from feira.functions.text import clean_category, standardize_city, standardize_state
+from feira.functions.parse import (
+    parse_number,
+    parse_price,
+    timestamp_digits,
+    timestamp_from_digits,
+    to_nullable_int,
+)
+from feira.functions.text import clean_category, standardize_city, standardize_state, strip_ws
 from feira.operators.dedupe import dedupe_exact, first_by_position
 from feira.operators.quantiles import fill_with_median
 from feira.schemas import TIME_COLUMNS, VALID_STATUSES
@@ -42,25 +48,33 @@ def clean_sellers(raw: DataFrame) -> DataFrame:
     )
 
 
-def clean_products(raw: DataFrame) -> DataFrame:
-    """One row per product id (first in file order), canonical category, weight filled with the median.
+def product_listings(raw: DataFrame) -> DataFrame:
+    """One row per product id (first in file order), canonical category, weight parsed (gaps kept).
 
     ``raw`` must carry the source-position columns (see ``read_raw``).
     """
-    first = first_by_position(raw, ["product_id"]).withColumns(
-        {
-            "product_category_name": clean_category("product_category_name"),
-            "product_weight_g": parse_number("product_weight_g"),
-        }
-    )
-    return fill_with_median(first, "product_weight_g").select(
-        "product_id", "product_category_name", "product_weight_g"
+    return first_by_position(raw, ["product_id"]).select(
+        "product_id",
+        clean_category("product_category_name").alias("product_category_name"),
+        parse_number("product_weight_g").alias("product_weight_g"),
     )
 
 
+def clean_products(raw: DataFrame) -> DataFrame:
+    """One row per product id (first in file order), canonical category, weight filled with the median."""
+    return fill_with_median(product_listings(raw), "product_weight_g")
+
+
 def parse_order_times(df: DataFrame) -> DataFrame:
-    """Parse the five order time columns into ``timestamp_ntz``."""
-    return df.withColumns({c: parse_mixed_timestamp(c) for c in TIME_COLUMNS})
+    """Parse the five order time columns into ``timestamp_ntz``.
+
+    Trimming and digit extraction are separate projections, so each runs
+    once per value and the final expressions stay small.
+    """
+    trimmed = df.withColumns({f"_t_{c}": strip_ws(c) for c in TIME_COLUMNS})
+    split = trimmed.withColumns({f"_d_{c}": timestamp_digits(f"_t_{c}") for c in TIME_COLUMNS})
+    parsed = split.withColumns({c: timestamp_from_digits(f"_t_{c}", f"_d_{c}") for c in TIME_COLUMNS})
+    return parsed.drop(*[f"_t_{c}" for c in TIME_COLUMNS], *[f"_d_{c}" for c in TIME_COLUMNS])
 
 
 def clean_orders(raw: DataFrame, customers_raw: DataFrame) -> DataFrame:
@@ -113,17 +127,26 @@ def flag_items(
     return flagged
 
 
+def kept_lines(raw_items: DataFrame, products: DataFrame, orders: DataFrame) -> DataFrame:
+    """The lines cleaning keeps, freight parsed but gaps not yet filled.
+
+    Lines with a null or non-positive price, an unknown product or an unknown
+    order are dropped; sellers are not checked.  Revenue queries read these
+    directly: they never look at freight, so they need no median.
+    """
+    flagged = flag_items(raw_items, products, orders)
+    kept = flagged.where(~F.col("invalid_price") & ~F.col("unknown_product") & ~F.col("unknown_order"))
+    return kept.select(*ITEM_COLUMNS)
+
+
 def clean_order_items(raw_items: DataFrame, products: DataFrame, orders: DataFrame) -> DataFrame:
     """Order lines: deduplicated, parsed, freight gaps filled, bad lines dropped.
 
     Freight gaps take the exact median of freight over all deduplicated lines,
-    before any line is dropped.  Lines with a null or non-positive price, an
-    unknown product or an unknown order are dropped; sellers are not checked.
+    before any line is dropped.
     """
-    flagged = flag_items(raw_items, products, orders)
-    kept = flagged.where(~F.col("invalid_price") & ~F.col("unknown_product") & ~F.col("unknown_order"))
     all_lines = parse_items(dedupe_exact(raw_items))
-    return fill_with_median(kept, "freight_value", over=all_lines).select(*ITEM_COLUMNS)
+    return fill_with_median(kept_lines(raw_items, products, orders), "freight_value", over=all_lines)
 
 
 class CleanTables:
@@ -148,13 +171,23 @@ class CleanTables:
     def products(self) -> DataFrame:
         return clean_products(self.raw.products)
 
+    @cached_property
+    def product_categories(self) -> DataFrame:
+        """Clean products without the weight fill: same rows and categories, no median pass."""
+        return product_listings(self.raw.products)
+
     @cached_property
     def orders(self) -> DataFrame:
         return clean_orders(self.raw.orders, self.raw.customers)
 
     @cached_property
     def order_items(self) -> DataFrame:
-        return clean_order_items(self.raw.order_items, self.products, self.orders)
+        return clean_order_items(self.raw.order_items, self.product_categories, self.orders)
+
+    @cached_property
+    def lines(self) -> DataFrame:
+        """Clean lines without the freight fill: same rows and prices, no median pass."""
+        return kept_lines(self.raw.order_items, self.product_categories, self.orders)
 
     def by_name(self) -> dict[str, DataFrame]:
         return {

@@ -63,11 +63,11 @@ def orphans(child: DataFrame, column: str, parent: DataFrame, key: str, label: s
 
 def foreign_key_violations(t: CleanTables) -> DataFrame:
     """Child keys without a parent: orders -> customers; lines -> orders, products, sellers."""
-    items = t.order_items
+    items = t.lines
     checks = [
         orphans(t.orders, "customer_id", t.customers, "customer_id", "orders.customer_id"),
         orphans(items, "order_id", t.orders, "order_id", "order_items.order_id"),
-        orphans(items, "product_id", t.products, "product_id", "order_items.product_id"),
+        orphans(items, "product_id", t.product_categories, "product_id", "order_items.product_id"),
         orphans(items, "seller_id", t.sellers, "seller_id", "order_items.seller_id"),
     ]
     return reduce(DataFrame.unionByName, checks)
@@ -89,10 +89,10 @@ def cleaning_audit(raw: RawTables, t: CleanTables) -> DataFrame:
     parts = []
     parts += counts("customers", raw.customers, t.customers)
     parts += counts("sellers", raw.sellers, t.sellers)
-    parts += counts("products", raw.products, t.products)
+    parts += counts("products", raw.products, t.product_categories)
     parts += counts("orders", raw.orders, t.orders)
-    parts += counts("order_items", raw.order_items, t.order_items)
-    flagged = flag_items(raw.order_items, t.products, t.orders)
+    parts += counts("order_items", raw.order_items, t.lines)
+    flagged = flag_items(raw.order_items, t.product_categories, t.orders)
     valid = ~F.col("invalid_price")
     drops = flagged.agg(
         F.count_if("invalid_price").alias("invalid_price"),
@@ -132,7 +132,7 @@ def item_rejections(raw_items: DataFrame, products: DataFrame, orders: DataFrame
 def _failures(df: DataFrame, table: str, column: str, parser) -> DataFrame:
     c = F.col(column)
     return (
-        df.where(c.isNotNull() & parser(c).isNull())
+        df.where(c.isNotNull() & parser(column).isNull())
         .groupBy(c.alias("raw_value"))
         .agg(F.count("*").alias("rows"))
         .select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "raw_value", "rows")

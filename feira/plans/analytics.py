@@ -211,12 +211,12 @@ def run_state_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame
 
 def run_category_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     t = load_clean(spark, source_dir)
-    return category_monthly_revenue(t.order_items, t.orders, t.products)
+    return category_monthly_revenue(t.lines, t.orders, t.product_categories)
 
 
 def run_seller_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
     t = load_clean(spark, source_dir)
-    return seller_scorecard(t.order_items, t.orders, t.sellers)
+    return seller_scorecard(t.lines, t.orders, t.sellers)
 
 
 def run_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:

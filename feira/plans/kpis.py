@@ -43,7 +43,7 @@ def order_fact(orders: DataFrame, customers: DataFrame, items: DataFrame) -> Dat
 
 
 def order_fact_of(t: CleanTables) -> DataFrame:
-    return order_fact(t.orders, t.customers, t.order_items)
+    return order_fact(t.orders, t.customers, t.lines)
 
 
 def monthly_trend(fact: DataFrame) -> DataFrame:
@@ -63,16 +63,15 @@ def monthly_trend(fact: DataFrame) -> DataFrame:
         F.sum("n").alias("orders"),
         F.count("customer_unique_id").alias("active_customers"),
     )
-    w = Window.orderBy("month")
     rounded = monthly.withColumn("revenue", money("raw_revenue"))
-    prev = F.lag("revenue").over(w)
+    prev = "lag(revenue) OVER (ORDER BY month)"
     return rounded.select(
         "month",
         "revenue",
         "orders",
         "active_customers",
         ratio("raw_revenue", "orders", 2).alias("aov"),
-        pct(F.col("revenue") - prev, prev).alias("mom_growth_pct"),
+        pct(f"revenue - {prev}", prev).alias("mom_growth_pct"),
     ).orderBy("month")
 
 
@@ -143,7 +142,7 @@ def region_breakdown(fact: DataFrame) -> DataFrame:
     )
 
 
-def _money_text(c: Column) -> Column:
+def _money_text(c: str) -> Column:
     return money(c).cast("string")
 
 
@@ -168,14 +167,14 @@ def kpi_summary(monthly: DataFrame, lifecycle: DataFrame, repeat: DataFrame, chu
         churn.select("churn_rate_pct")
     )
     metrics = [
-        ("total_revenue", _money_text(F.col("total_revenue"))),
+        ("total_revenue", _money_text("total_revenue")),
         ("total_orders", F.col("total_orders").cast("string")),
         ("total_customers", F.col("total_customers").cast("string")),
         ("repeat_purchase_rate_pct", _pct_text(F.col("repeat_rate_pct"))),
         ("churn_rate_pct_90d", _pct_text(F.col("churn_rate_pct"))),
         ("overall_aov", ratio("total_revenue", "total_orders", 2).cast("string")),
         ("latest_month", F.date_format(F.col("latest.month"), "yyyy-MM-dd")),
-        ("latest_month_revenue", _money_text(F.col("latest.revenue"))),
+        ("latest_month_revenue", _money_text("latest.revenue")),
         ("latest_month_mom_growth_pct", _pct_text(F.col("latest.mom_growth_pct"))),
         ("latest_month_active_customers", F.col("latest.active_customers").cast("string")),
     ]
@@ -231,7 +230,7 @@ class KpiSet:
     @property
     def category(self) -> DataFrame:
         t = self.tables
-        return category_breakdown(t.order_items, t.orders, t.products)
+        return category_breakdown(t.lines, t.orders, t.product_categories)
 
     @property
     def region(self) -> DataFrame:

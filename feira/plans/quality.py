@@ -33,7 +33,7 @@ def run_cleaning_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 def run_item_rejections(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = load_raw(spark, source_dir)
     t = clean_all(raw)
-    return integrity.item_rejections(raw.order_items, t.products, t.orders)
+    return integrity.item_rejections(raw.order_items, t.product_categories, t.orders)
 
 
 def run_parse_failures(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -62,11 +62,11 @@ def run_duplicate_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_key_cardinality(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = load_raw(spark, source_dir)
-    return profiling.key_cardinality(raw.customers, raw.products, clean_all(raw).products)
+    return profiling.key_cardinality(raw.customers, raw.products, clean_all(raw).product_categories)
 
 
 def run_category_value_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    products = clean_all(load_raw(spark, source_dir)).products
+    products = clean_all(load_raw(spark, source_dir)).product_categories
     return profiling.value_counts(products, "product_category_name", 8, name="category", count_name="products")
 
 

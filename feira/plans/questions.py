@@ -64,12 +64,11 @@ def mom_revenue_growth(orders: DataFrame, items: DataFrame) -> DataFrame:
         "order_id",
     )
     monthly = per_order.groupBy("month").agg(F.sum("order_value").alias("revenue"))
-    w = Window.orderBy(F.col("month").asc_nulls_last())
-    prev = F.lag("revenue").over(w)
+    prev = "lag(revenue) OVER (ORDER BY month ASC NULLS LAST)"
     return monthly.select(
         "month",
         money("revenue").alias("revenue"),
-        pct(F.col("revenue") - prev, prev).alias("mom_growth_pct"),
+        pct(f"revenue - {prev}", prev).alias("mom_growth_pct"),
     ).orderBy(F.col("month").asc_nulls_last())
 
 
@@ -178,11 +177,9 @@ def seconds_between(start: str, end: str) -> Column:
     return F.timestamp_diff("SECOND", F.col(start), F.col(end))
 
 
-def mean_days(seconds_sum: Column | str, n: Column | str) -> Column:
+def mean_days(seconds_sum: str, n: str) -> Column:
     """Exact mean of durations in days, from a sum of seconds and a count, to 1 place."""
-    s = F.col(seconds_sum) if isinstance(seconds_sum, str) else seconds_sum
-    c = F.col(n) if isinstance(n, str) else n
-    return ratio(s, c * F.lit(86400), 1)
+    return ratio(seconds_sum, f"{n} * 86400", 1)
 
 
 def delivery_days_by_state(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -214,22 +211,22 @@ def delivery_days_by_state(orders: DataFrame, customers: DataFrame) -> DataFrame
 
 def run_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     t = load_clean(spark, source_dir)
-    return monthly_revenue(t.orders, t.order_items)
+    return monthly_revenue(t.orders, t.lines)
 
 
 def run_mom_revenue_growth(spark: SparkSession, source_dir: str) -> DataFrame:
     t = load_clean(spark, source_dir)
-    return mom_revenue_growth(t.orders, t.order_items)
+    return mom_revenue_growth(t.orders, t.lines)
 
 
 def run_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
     t = load_clean(spark, source_dir)
-    return top_products(t.order_items, t.orders, t.products)
+    return top_products(t.lines, t.orders, t.product_categories)
 
 
 def run_category_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     t = load_clean(spark, source_dir)
-    return category_performance(t.order_items, t.orders, t.products)
+    return category_performance(t.lines, t.orders, t.product_categories)
 
 
 def run_customer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -239,12 +236,12 @@ def run_customer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_aov_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     t = load_clean(spark, source_dir)
-    return aov_by_state(t.orders, t.customers, t.order_items)
+    return aov_by_state(t.orders, t.customers, t.lines)
 
 
 def run_seller_late_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     t = load_clean(spark, source_dir)
-    return seller_late_rate(t.order_items, t.orders)
+    return seller_late_rate(t.lines, t.orders)
 
 
 def run_delivery_days_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
