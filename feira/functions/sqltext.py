@@ -72,7 +72,7 @@ def time_digits(trimmed: str) -> str:
 
 def time_from_digits(trimmed: str, digits: str) -> str:
     def n(i: int) -> str:
-        return f"try_cast(element_at({digits}, {i}) AS INT)"
+        return f"try_cast(try_element_at({digits}, {i}) AS INT)"
 
     secs = (
         f"CASE WHEN size({digits}) >= 6 THEN try_cast(concat_ws('.', slice({digits}, 6, 2)) AS DECIMAL(16,6)) "

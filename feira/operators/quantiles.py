@@ -62,7 +62,7 @@ def _value_at_rank(values: DataFrame, n: int, rank: int, max_local: int, pivots:
     lo = hi = None  # current range is (lo, hi]
     offset = rank
     count = n
-    while True:
+    for _ in range(256):
         cond = F.lit(True)
         if lo is not None:
             cond = cond & (v > F.lit(lo))
@@ -83,18 +83,26 @@ def _value_at_rank(values: DataFrame, n: int, rank: int, max_local: int, pivots:
         seen = 0
         for row in stats:
             if seen <= offset < seen + row["c"]:
-                if row["mn"] == row["mx"]:
-                    return row["mn"]
-                b = row["b"]
-                new_lo = edges[b - 1] if b > 0 else lo
-                new_hi = edges[b] if b < len(edges) else hi
-                offset -= seen
-                count = row["c"]
-                lo, hi = new_lo, new_hi
                 break
             seen += row["c"]
-        else:  # pragma: no cover - counts always cover every rank
-            raise RuntimeError("rank outside the counted values")
+        if row["mn"] == row["mx"]:
+            return row["mn"]
+        b = row["b"]
+        new_lo = edges[b - 1] if b > 0 else lo
+        new_hi = edges[b] if b < len(edges) else hi
+        if (new_lo, new_hi) == (lo, hi):
+            # The pivots did not split the range: one value repeated at its top
+            # dominates it.  Split that value off and keep only what is below.
+            top = row["mx"]
+            below = sub.where(v < F.lit(top)).agg(F.count("*").alias("c"), F.max(v).alias("mx")).first()
+            if offset >= below["c"]:
+                return top
+            hi, count = below["mx"], below["c"]
+            continue
+        offset -= seen
+        count = row["c"]
+        lo, hi = new_lo, new_hi
+    raise RuntimeError("exact quantile search did not converge")
 
 
 def exact_quantiles(
