@@ -23,13 +23,16 @@ def write_clustered(
 ) -> None:
     """Replace a Parquet table laid out for lookups.
 
-    Rows are hash-clustered on ``cluster_by`` (all rows of a key land in one
-    file group) and sorted inside each file by ``sort_by``, so Parquet
-    min/max statistics let readers skip row groups.  With ``partition_by``
-    the folders are split by those columns as well, for partition pruning.
+    Rows are range-partitioned on the folder columns, then ``cluster_by`` and
+    ``sort_by`` (sampled bounds, so a key holding a third of the rows is
+    split over several tasks instead of landing in one), and sorted inside
+    each file.  Each file then covers a narrow, non-overlapping key range:
+    a key's rows sit in one file or a few adjacent ones, and Parquet min/max
+    statistics let readers skip the rest.  With ``partition_by`` the folders
+    are split by those columns as well, for partition pruning.
     """
-    keys = (partition_by or []) + cluster_by
-    laid_out = df.repartition(*[F.col(c) for c in keys]).sortWithinPartitions(*((partition_by or []) + sort_by))
+    order = list(dict.fromkeys((partition_by or []) + cluster_by + sort_by))
+    laid_out = df.repartitionByRange(*[F.col(c) for c in order]).sortWithinPartitions(*order)
     write_table(laid_out, path, partition_by)
 
 
