@@ -39,14 +39,14 @@ def parse_price(c: str, dtype: str = "decimal(18,2)") -> Column:
     return F.expr(q.price(c, dtype))
 
 
-def timestamp_digits(trimmed: str) -> Column:
-    """The runs of digits in a trimmed time text, as an array of strings."""
-    return F.expr(q.time_digits(trimmed))
+def timestamp_fields(trimmed: str) -> Column:
+    """The fields of a trimmed day-first time text as an array (null for other layouts)."""
+    return F.expr(q.time_fields(trimmed))
 
 
-def timestamp_from_digits(trimmed: str, digits: str) -> Column:
-    """Build the timestamp from a trimmed time text and its digit runs (see ``parse_mixed_timestamp``)."""
-    return F.expr(q.time_from_digits(trimmed, digits))
+def timestamp_from_fields(trimmed: str, fields: str) -> Column:
+    """Build the timestamp from a trimmed time text and its fields (see ``parse_mixed_timestamp``)."""
+    return F.expr(q.time_from_fields(trimmed, fields))
 
 
 def parse_mixed_timestamp(c: str) -> Column:
@@ -58,10 +58,9 @@ def parse_mixed_timestamp(c: str) -> Column:
     that is a valid date and day first otherwise.  Anything else (empty, zero
     or impossible dates, words) gives null.
 
-    The digit groups are pulled out once with ``regexp_extract_all``; the
-    layout only decides which group is the day, month or year.  Fields go
-    straight into ``try_make_timestamp_ntz``, so no time zone is involved and
-    impossible dates give null.  For whole tables prefer the staged
+    ISO text is read by Spark's own cast to ``timestamp_ntz``; day-first text
+    is split into fields that go straight into ``try_make_timestamp_ntz``.
+    No time zone is involved, and impossible dates give null.  For whole tables prefer the staged
     ``feira.operators.cleaning.parse_order_times``.
     """
     return F.expr(q.timestamp(c))

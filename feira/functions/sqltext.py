@@ -27,8 +27,20 @@ def lit(text: str) -> str:
     return f"r'{text}'"
 
 
+# The same white space as characters, for trim(): tab, line feed, vertical tab,
+# form feed, carriage return, the file/group/record/unit separators, space,
+# next line, no-break space, ogham space mark, the spaces U+2000 to U+200A,
+# line and paragraph separators, narrow no-break space, medium mathematical
+# space and ideographic space.
+WS_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+
+
 def strip(x: str) -> str:
-    return f"regexp_replace({x}, {lit(f'(?U)^{WS_CLASS}+|{WS_CLASS}+$')}, '')"
+    return f"trim(BOTH '{WS_CHARS}' FROM {x})"
 
 
 def title(x: str) -> str:
@@ -66,24 +78,20 @@ def price(x: str, dtype: str = "DECIMAL(18,2)") -> str:
     return f"CASE WHEN {p2} RLIKE {lit(PLAIN_NUMBER)} THEN try_cast({p2} AS {dtype}) END"
 
 
-def time_digits(trimmed: str) -> str:
-    return f"regexp_extract_all({trimmed}, {lit(r'(\d+)')}, 1)"
+def time_fields(trimmed: str) -> str:
+    """Day, month, year (and hour, minute) of a day-first text, else null; ISO text is not split."""
+    return f"CASE WHEN {trimmed} RLIKE {lit(r'^[0-9]{1,2}/')} THEN split({trimmed}, '[/: ]') END"
 
 
-def time_from_digits(trimmed: str, digits: str) -> str:
+def time_from_fields(trimmed: str, fields: str) -> str:
     def n(i: int) -> str:
-        return f"try_cast(try_element_at({digits}, {i}) AS INT)"
+        return f"try_cast(try_element_at({fields}, {i}) AS INT)"
 
-    secs = (
-        f"CASE WHEN size({digits}) >= 6 THEN try_cast(concat_ws('.', slice({digits}, 6, 2)) AS DECIMAL(16,6)) "
-        f"ELSE 0 END"
-    )
-    iso = f"try_make_timestamp_ntz({n(1)}, {n(2)}, {n(3)}, coalesce({n(4)}, 0), coalesce({n(5)}, 0), {secs})"
     day_first = f"try_make_timestamp_ntz({n(3)}, {n(2)}, {n(1)}, {n(4)}, {n(5)}, 0)"
     month_first_date = f"try_make_timestamp_ntz({n(3)}, {n(1)}, {n(2)}, 0, 0, 0)"
     day_first_date = f"try_make_timestamp_ntz({n(3)}, {n(2)}, {n(1)}, 0, 0, 0)"
     return (
-        f"CASE WHEN {trimmed} RLIKE {lit(ISO_TIME)} THEN {iso} "
+        f"CASE WHEN {trimmed} RLIKE {lit(ISO_TIME)} THEN try_cast({trimmed} AS TIMESTAMP_NTZ) "
         f"WHEN {trimmed} RLIKE {lit(DAY_FIRST_MINUTES)} THEN {day_first} "
         f"WHEN {trimmed} RLIKE {lit(SLASH_DATE)} THEN coalesce({month_first_date}, {day_first_date}) END"
     )
@@ -91,7 +99,7 @@ def time_from_digits(trimmed: str, digits: str) -> str:
 
 def timestamp(x: str) -> str:
     s = strip(x)
-    return time_from_digits(s, time_digits(s))
+    return time_from_fields(s, time_fields(s))
 
 
 def half_up(x: str, places: int) -> str:

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from feira.functions.parse import (
     parse_number,
     parse_price,
-    timestamp_digits,
-    timestamp_from_digits,
+    timestamp_fields,
+    timestamp_from_fields,
     to_nullable_int,
 )
 from feira.functions.text import clean_category, standardize_city, standardize_state, strip_ws
@@ -68,12 +68,12 @@ def clean_products(raw: DataFrame) -> DataFrame:
 def parse_order_times(df: DataFrame) -> DataFrame:
     """Parse the five order time columns into ``timestamp_ntz``.
 
-    Trimming and digit extraction are separate projections, so each runs
-    once per value and the final expressions stay small.
+    Trimming and splitting are separate projections, so each runs once per
+    value and the final expressions stay small.
     """
     trimmed = df.withColumns({f"_t_{c}": strip_ws(c) for c in TIME_COLUMNS})
-    split = trimmed.withColumns({f"_d_{c}": timestamp_digits(f"_t_{c}") for c in TIME_COLUMNS})
-    parsed = split.withColumns({c: timestamp_from_digits(f"_t_{c}", f"_d_{c}") for c in TIME_COLUMNS})
+    split = trimmed.withColumns({f"_d_{c}": timestamp_fields(f"_t_{c}") for c in TIME_COLUMNS})
+    parsed = split.withColumns({c: timestamp_from_fields(f"_t_{c}", f"_d_{c}") for c in TIME_COLUMNS})
     return parsed.drop(*[f"_t_{c}" for c in TIME_COLUMNS], *[f"_d_{c}" for c in TIME_COLUMNS])
 
 
