@@ -413,6 +413,67 @@ QUERIES: dict[str, str] = {
 }
 
 
+def _h(seed: str, key: str) -> str:
+    return f"('0x' || substr(md5('{seed}:' || CAST({key} AS VARCHAR)), 1, 8))::BIGINT"
+
+
+_IDS = """(SELECT row_number() OVER (ORDER BY order_id, order_item_id, product_id, seller_id, price, freight_value)::BIGINT AS id, *
+           FROM clean_order_items)"""
+_SEED = "feira"
+
+QUERIES.update(
+    {
+        "kpi_summary": f"""
+        SELECT * FROM (
+          SELECT 1::BIGINT AS position, 'total_revenue' AS metric, coalesce(sum(revenue), 0)::DECIMAL(38,2)::VARCHAR AS value FROM monthly_trend
+          UNION ALL SELECT 2, 'total_orders', coalesce(sum(orders), 0)::BIGINT::VARCHAR FROM monthly_trend
+          UNION ALL SELECT 3, 'total_customers', count(*)::VARCHAR FROM customer_lifecycle
+          UNION ALL SELECT 4, 'repeat_purchase_rate_pct',
+                 ({rdiv("count(*) FILTER (WHERE n_orders > 1) * 100", "count(*)", 1)})::VARCHAR FROM customer_lifecycle
+          UNION ALL SELECT 5, 'churn_rate_pct_90d',
+                 ({rdiv("count(*) FILTER (WHERE churned) * 100", "count(*) FILTER (WHERE eligible)", 1)})::VARCHAR FROM churn_people
+          UNION ALL SELECT 6, 'overall_aov', ({rdiv(cents("sum(revenue)"), "sum(orders) * 100", 2)})::VARCHAR FROM monthly_trend
+          UNION ALL SELECT 7, 'latest_month', strftime(max(month), '%Y-%m-%d') FROM monthly_trend
+          UNION ALL SELECT 8, 'latest_month_revenue', (SELECT revenue::VARCHAR FROM monthly_trend ORDER BY month DESC LIMIT 1)
+          UNION ALL SELECT 9, 'latest_month_mom_growth_pct', (SELECT mom_growth_pct::VARCHAR FROM monthly_trend ORDER BY month DESC LIMIT 1)
+          UNION ALL SELECT 10, 'latest_month_active_customers', (SELECT active_customers::VARCHAR FROM monthly_trend ORDER BY month DESC LIMIT 1)
+        ) ORDER BY position""",
+        "category_ranking": f"""
+        SELECT row_number() OVER (ORDER BY revenue DESC, product_category_name)::BIGINT AS rank,
+               product_category_name AS category, replace(product_category_name, '_', ' ') AS label,
+               revenue, orders, avg_item_price,
+               (CASE WHEN revenue > 0 THEN floor((revenue * 100 * 2 + max(revenue) OVER ()) / (2 * max(revenue) OVER ()))
+                     ELSE 0 END)::BIGINT AS pct_of_top
+        FROM category_performance ORDER BY rank""",
+        "inject_duplicates": f"""
+        SELECT * FROM clean_orders
+        UNION ALL SELECT * FROM clean_orders WHERE {_h(_SEED, "order_id")} < 0.01 * 4294967296""",
+        "inject_nulls": f"""
+        SELECT id, order_id, order_item_id, product_id, seller_id, price,
+               CASE WHEN {_h(_SEED, "id")} < 0.03 * 4294967296 THEN NULL ELSE freight_value END AS freight_value
+        FROM {_IDS}""",
+        "inject_orphans": f"""
+        SELECT id, order_id, order_item_id,
+               CASE WHEN {_h(_SEED, "id")} < 0.005 * 4294967296 THEN 'orphan_' || (id % 500)::VARCHAR ELSE product_id END AS product_id,
+               seller_id, price, freight_value
+        FROM {_IDS}""",
+        "inject_invalid_prices": f"""
+        SELECT id, order_id, order_item_id, product_id, seller_id,
+               CASE WHEN {_h(_SEED, "id")} < 0.002 * 4294967296
+                    THEN (-({_h(_SEED, "id")} % 2001)::DECIMAL(18,2) / 100)::DECIMAL(18,2) ELSE price END AS price,
+               freight_value
+        FROM {_IDS}""",
+        "inject_date_formats": f"""
+        SELECT order_id, customer_id, order_status,
+               CASE WHEN order_purchase_timestamp IS NULL THEN NULL
+                    WHEN {_h(_SEED, "order_id")} < 0.12 * 4294967296 THEN strftime(order_purchase_timestamp, '%d/%m/%Y %H:%M')
+                    ELSE strftime(order_purchase_timestamp, '%Y-%m-%d %H:%M:%S') END AS order_purchase_timestamp,
+               order_approved_at, order_delivered_carrier_date, order_delivered_customer_date, order_estimated_delivery_date
+        FROM clean_orders""",
+    }
+)
+
+
 def reference_sql() -> dict[str, str]:
     """Query name -> complete DuckDB statement (cleaning CTEs plus the query)."""
     out = {}
