@@ -192,15 +192,19 @@ def customer_value(fact: DataFrame) -> DataFrame:
     )
 
 
-def approx_active_customers(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct people per month (relative error ``rsd``).
+def approx_active_customers(fact: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct people per month from HLL sketches (Apache DataSketches).
 
-    One pass with map-side sketches per month; no per-person shuffle.
+    Sketches are built per month on the map side and merged, so no
+    per-person shuffle happens.  Small months are counted exactly (the
+    sketch keeps individual hashes until it fills); large ones have a
+    relative standard error of about 0.8% at ``lg_config_k = 14``.
     """
     return (
         fact.where(F.col("month").isNotNull())
         .groupBy("month")
-        .agg(F.approx_count_distinct("customer_unique_id", rsd).cast("double").alias("active_customers_estimate"))
+        .agg(F.hll_sketch_agg("customer_unique_id", lg_config_k).alias("sketch"))
+        .select("month", F.hll_sketch_estimate("sketch").cast("double").alias("active_customers_estimate"))
         .orderBy("month")
     )
 
