@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 import time
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,7 @@ from feira.plans.load import load_raw
 from feira.plans.questions import month_of
 from feira.plans.reports import bundle_json, report_bundle
 from feira.schemas import RAW_OF_CLEAN
-from feira.session import scratch_path
+from feira.session import freeze, scratch_path
 from feira.sources.raw import POSITION_FILE, POSITION_ROW, RawTables, read_raw_csv
 from feira.sources.sinks import export_csv, write_clustered, write_json_document, write_table
 
@@ -34,6 +35,25 @@ class PublishBlocked(RuntimeError):
     """Raised when key checks fail; nothing has been written."""
 
 
+@dataclass(frozen=True)
+class FrozenTables:
+    """Materialized clean tables, shaped like ``CleanTables`` for the key checks."""
+
+    customers: DataFrame
+    sellers: DataFrame
+    products: DataFrame
+    orders: DataFrame
+    lines: DataFrame
+
+    @property
+    def order_items(self) -> DataFrame:
+        return self.lines
+
+    @property
+    def product_categories(self) -> DataFrame:
+        return self.products
+
+
 def output_root(spark: SparkSession, name: str) -> str:
     """Where a job run writes: ``feira.output.dir/name`` when configured, else a new scratch folder."""
     base = spark.conf.get("feira.output.dir", None)
@@ -54,16 +74,25 @@ def clean_and_load(spark: SparkSession, raw: RawTables, target: str) -> DataFram
     Returns (table_name, raw_rows, clean_rows).
     """
     t = clean_all(raw)
-    items = item_surrogate_ids(t.order_items)
-    pk = primary_key_violations(t, items).limit(20).collect()
-    fk = foreign_key_violations(t).limit(20).collect()
+    # Each clean table is computed once and frozen (reliable checkpoint):
+    # the key checks and the writes then read the same materialized rows.
+    frozen = FrozenTables(
+        customers=freeze(t.customers),
+        sellers=freeze(t.sellers),
+        products=freeze(t.products),
+        orders=freeze(t.orders),
+        lines=freeze(t.order_items),
+    )
+    items = item_surrogate_ids(frozen.order_items)
+    pk = primary_key_violations(frozen, items).limit(20).collect()
+    fk = foreign_key_violations(frozen).limit(20).collect()
     if pk or fk:
         raise PublishBlocked(f"key violations, nothing published: primary {pk[:5]}, foreign {fk[:5]}")
     clean = {
-        "customers": t.customers,
-        "sellers": t.sellers,
-        "products": t.products,
-        "orders": t.orders,
+        "customers": frozen.customers,
+        "sellers": frozen.sellers,
+        "products": frozen.products,
+        "orders": frozen.orders,
         "order_items": items,
     }
     raw_by_name = raw.by_name()
