@@ -5,11 +5,15 @@ Sources are streaming DataFrames of raw rows (for example
 static inputs (accounts, products) are read whole.  No watermark is set:
 late rows of any age must still count, so join and dedupe state is kept for
 the life of the stream (use the RocksDB state store provider for large
-state).  Each ``start_*`` function returns the running ``StreamingQuery``.
+state).  Each ``start_*`` function returns the running ``StreamingQuery``;
+``state_partitions`` sets how many state-store partitions a new stream gets
+(by default the session's ``spark.sql.shuffle.partitions``).
 """
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,6 +25,30 @@ from feira.plans.questions import month_of
 from feira.schemas import RAW_SCHEMAS, TIME_COLUMNS, VALID_STATUSES
 
 
+@contextmanager
+def _state_partitions(spark: SparkSession, n: int | None):
+    """Start streams with ``n`` state partitions (fixed in the checkpoint at first start).
+
+    A stream copies the session's settings when it starts, so the setting is
+    only changed while ``start()`` runs and restored right after.
+    """
+    if not n:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    old = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, old)
+
+
+def _start(writer, spark: SparkSession, state_partitions: int | None):
+    with _state_partitions(spark, state_partitions):
+        return writer.start()
+
+
 def read_raw_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """Raw rows of ``table`` arriving as Parquet files in ``folder``, oldest files first."""
     reader = spark.readStream.schema(RAW_SCHEMAS[table]).option("latestFirst", False)
@@ -57,7 +85,12 @@ def _lines_with_orders(items: DataFrame, orders: DataFrame, products: DataFrame,
 
 
 def start_clean_orders(
-    orders: DataFrame, customers_raw: DataFrame, target: str, checkpoint: str, available_now: bool = True
+    orders: DataFrame,
+    customers_raw: DataFrame,
+    target: str,
+    checkpoint: str,
+    available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append cleaned orders to the Parquet table at ``target`` (exactly-once file sink)."""
     writer = (
@@ -69,7 +102,7 @@ def start_clean_orders(
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return _start(writer, orders.sparkSession, state_partitions)
 
 
 def start_clean_order_items(
@@ -81,6 +114,7 @@ def start_clean_order_items(
     freight_target: str,
     checkpoint: str,
     available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> list[StreamingQuery]:
     """Start the two streams behind the clean lines table.
 
@@ -101,7 +135,7 @@ def start_clean_order_items(
         )
         if available_now:
             writer = writer.trigger(availableNow=True)
-        queries.append(writer.start())
+        queries.append(_start(writer, items.sparkSession, state_partitions))
     return queries
 
 
@@ -128,6 +162,7 @@ def start_revenue(
     checkpoint: str,
     period: str = "month",
     available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep delivered revenue and orders per purchase ``period`` ('month' or 'day') current.
 
@@ -149,21 +184,28 @@ def start_revenue(
     def merge(batch: DataFrame, epoch_id: int) -> None:
         s = batch.sparkSession
         per_order = batch.groupBy("period", "order_id").agg(F.sum("price").alias("revenue"))
+        # Delta folders are split by the month of the period (and the batch),
+        # so a touched day or month reads only its month's folders.
         (
-            per_order.withColumn("epoch", F.lit(epoch_id))
+            per_order.withColumns({"bucket": F.trunc("period", "month"), "epoch": F.lit(epoch_id)})
+            .repartition("bucket")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("period", "epoch")
+            .partitionBy("bucket", "epoch")
             .parquet(deltas_path)
         )
         touched = [r["period"] for r in per_order.select("period").distinct().collect()]
         if not touched:
             return
+        buckets = sorted({t.replace(day=1) for t in touched if t is not None})
+        in_buckets = F.col("bucket").isin(*buckets) if buckets else F.lit(False)
         cond = F.col("period").isin(*[t for t in touched if t is not None])
         if None in touched:
+            in_buckets = in_buckets | F.col("bucket").isNull()
             cond = cond | F.col("period").isNull()
         fresh = (
             s.read.parquet(deltas_path)
+            .where(in_buckets)
             .where(cond)
             .groupBy("period", "order_id")
             .agg(F.sum("revenue").alias("revenue"))
@@ -181,7 +223,7 @@ def start_revenue(
     writer = lines.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint).outputMode("append")
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return _start(writer, items.sparkSession, state_partitions)
 
 
 def _latest_result(spark: SparkSession, result_path: str, before: int | None = None) -> DataFrame | None:
