@@ -9,7 +9,6 @@ a machine-local folder would not survive the loss of an executor.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -56,12 +55,3 @@ def freeze(df: DataFrame) -> DataFrame:
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python can open a local path."""
-    if path.startswith("file:"):
-        path = path[5:]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
