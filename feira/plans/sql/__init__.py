@@ -438,6 +438,16 @@ QUERIES.update(
           UNION ALL SELECT 9, 'latest_month_mom_growth_pct', (SELECT mom_growth_pct::VARCHAR FROM monthly_trend ORDER BY month DESC LIMIT 1)
           UNION ALL SELECT 10, 'latest_month_active_customers', (SELECT active_customers::VARCHAR FROM monthly_trend ORDER BY month DESC LIMIT 1)
         ) ORDER BY position""",
+        "revenue_pulse": """
+        SELECT month, strftime(month, '%b %y') AS label,
+               CASE WHEN max(revenue) OVER () > 0 THEN revenue::DOUBLE / (max(revenue) OVER ())::DOUBLE END AS share_of_peak,
+               greatest(6.0, 64.0 * CASE WHEN max(revenue) OVER () > 0 THEN revenue::DOUBLE / (max(revenue) OVER ())::DOUBLE END) AS bar_height,
+               CASE WHEN mom_growth_pct IS NULL THEN 'neutral' WHEN mom_growth_pct >= 0 THEN 'up' ELSE 'down' END AS direction,
+               CASE WHEN mom_growth_pct IS NULL THEN '—'
+                    ELSE (CASE WHEN mom_growth_pct >= 0 THEN '+' ELSE '' END)
+                         || rtrim(rtrim(mom_growth_pct::VARCHAR, '0'), '.') || '%' END AS growth_text,
+               strftime(min(month) OVER (), '%b %y') || ' – ' || strftime(max(month) OVER (), '%b %y') AS period
+        FROM monthly_trend ORDER BY month""",
         "category_ranking": f"""
         SELECT row_number() OVER (ORDER BY revenue DESC, product_category_name)::BIGINT AS rank,
                product_category_name AS category, replace(product_category_name, '_', ' ') AS label,
