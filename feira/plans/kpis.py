@@ -150,11 +150,25 @@ def _pct_text(c: Column) -> Column:
     return c.cast("decimal(38,1)").cast("string")
 
 
-def kpi_summary(monthly: DataFrame, lifecycle: DataFrame, repeat: DataFrame, churn: DataFrame) -> DataFrame:
-    """The ten headline metrics as (position, metric, value text), in fixed order.
+def person_stats(lifecycle: DataFrame, fact: DataFrame, days: int = 90) -> DataFrame:
+    """One row of person counts: total, repeat, churn-eligible and churned.
 
-    Every input is a one-row aggregate over small tables (months) or a count,
-    so the cross joins combine single rows.
+    All four come from one aggregation over the lifecycle, so the order fact
+    behind it is planned once for all of them.
+    """
+    return churn_flags(lifecycle, fact, days).agg(
+        F.count("*").alias("total_customers"),
+        F.count_if(F.col("n_orders") > 1).alias("repeat_customers"),
+        F.count_if("eligible").alias("eligible"),
+        F.count_if("churned").alias("churned"),
+    )
+
+
+def _summary(monthly: DataFrame, people: DataFrame) -> DataFrame:
+    """Format the ten metrics from the monthly trend and a one-row table of person figures.
+
+    ``people`` holds ``total_customers``, ``repeat_rate_pct`` and
+    ``churn_rate_pct``.  Both inputs are small; the cross join pairs single rows.
     """
     latest = F.max_by(F.struct("month", "revenue", "mom_growth_pct", "active_customers"), "month")
     totals = monthly.agg(
@@ -162,10 +176,7 @@ def kpi_summary(monthly: DataFrame, lifecycle: DataFrame, repeat: DataFrame, chu
         F.coalesce(F.sum("orders"), F.lit(0)).alias("total_orders"),
         latest.alias("latest"),
     )
-    people = lifecycle.agg(F.count("*").alias("total_customers"))
-    one = totals.crossJoin(people).crossJoin(repeat.select("repeat_rate_pct")).crossJoin(
-        churn.select("churn_rate_pct")
-    )
+    one = totals.crossJoin(people)
     metrics = [
         ("total_revenue", _money_text("total_revenue")),
         ("total_orders", F.col("total_orders").cast("string")),
@@ -187,6 +198,26 @@ def kpi_summary(monthly: DataFrame, lifecycle: DataFrame, repeat: DataFrame, chu
     return one.select(F.inline(rows)).orderBy("position")
 
 
+def kpi_summary(monthly: DataFrame, lifecycle: DataFrame, repeat: DataFrame, churn: DataFrame) -> DataFrame:
+    """The ten headline metrics as (position, metric, value text), in fixed order."""
+    people = (
+        lifecycle.agg(F.count("*").alias("total_customers"))
+        .crossJoin(repeat.select("repeat_rate_pct"))
+        .crossJoin(churn.select("churn_rate_pct"))
+    )
+    return _summary(monthly, people)
+
+
+def kpi_summary_from_stats(monthly: DataFrame, stats: DataFrame) -> DataFrame:
+    """The ten headline metrics from the monthly trend and ``person_stats``."""
+    people = stats.select(
+        "total_customers",
+        pct("repeat_customers", "total_customers").alias("repeat_rate_pct"),
+        pct("churned", "eligible").alias("churn_rate_pct"),
+    )
+    return _summary(monthly, people)
+
+
 def recent_trend(monthly: DataFrame, n: int = 6) -> DataFrame:
     """The ``n`` latest months of the trend, oldest first."""
     return monthly.orderBy(F.col("month").desc()).limit(n).orderBy("month")
@@ -238,7 +269,7 @@ class KpiSet:
 
     @property
     def summary(self) -> DataFrame:
-        return kpi_summary(self.monthly, self.lifecycle, self.repeat, self.churn)
+        return kpi_summary_from_stats(self.monthly, person_stats(self.lifecycle, self.fact, self.days))
 
 
 def kpis_of(spark: SparkSession, source_dir: str) -> KpiSet:
