@@ -240,3 +240,50 @@ def run_customer_value(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_approx_active_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     return approx_active_customers(kpis_of(spark, source_dir).fact)
+
+
+def status_mix_by_month(orders: DataFrame) -> DataFrame:
+    """Clean orders per purchase month and status: cancellations and orders still in flight.
+
+    Orders without a readable purchase time form the null month.
+    """
+    return (
+        orders.groupBy(month_of("order_purchase_timestamp").alias("month"), "order_status")
+        .agg(F.count("*").alias("orders"))
+        .orderBy(F.col("month").asc_nulls_last(), "order_status")
+    )
+
+
+def freight_share_by_state(items: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Delivered revenue, freight charged and freight as a share of revenue per customer state.
+
+    Lines are summed per order first, so the account join sees one row per
+    order; a null state forms its own row.
+    """
+    per_order = (
+        items.groupBy("order_id")
+        .agg(F.sum("price").alias("revenue"), F.sum("freight_value").alias("freight"))
+        .join(orders.where(F.col("order_status") == "delivered").select("order_id", "customer_id"), "order_id")
+        .join(customers.select("customer_id", "customer_state"), "customer_id")
+    )
+    return (
+        per_order.groupBy("customer_state")
+        .agg(F.sum("revenue").alias("revenue"), F.sum("freight").alias("freight"), F.count("*").alias("orders"))
+        .select(
+            "customer_state",
+            "orders",
+            money("revenue").alias("revenue"),
+            F.round("freight", 2).alias("freight"),
+            F.round(F.col("freight") * 100 / F.col("revenue").cast("double"), 1).alias("freight_share_pct"),
+        )
+        .orderBy(F.col("revenue").desc(), F.col("customer_state").asc_nulls_last())
+    )
+
+
+def run_status_mix_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return status_mix_by_month(load_clean(spark, source_dir).orders)
+
+
+def run_freight_share_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = load_clean(spark, source_dir)
+    return freight_share_by_state(t.order_items, t.orders, t.customers)

@@ -448,6 +448,16 @@ QUERIES.update(
                          || rtrim(rtrim(mom_growth_pct::VARCHAR, '0'), '.') || '%' END AS growth_text,
                strftime(min(month) OVER (), '%b %y') || ' – ' || strftime(max(month) OVER (), '%b %y') AS period
         FROM monthly_trend ORDER BY month""",
+        "status_mix_by_month": """
+        SELECT date_trunc('month', order_purchase_timestamp)::DATE AS month, order_status, count(*)::BIGINT AS orders
+        FROM clean_orders GROUP BY 1, 2 ORDER BY month NULLS LAST, order_status""",
+        "freight_share_by_state": """
+        SELECT customer_state, count(*)::BIGINT AS orders, sum(revenue)::DECIMAL(38,2) AS revenue,
+               round(sum(freight), 2) AS freight, round(sum(freight) * 100 / sum(revenue)::DOUBLE, 1) AS freight_share_pct
+        FROM (SELECT o.order_id, c.customer_state, sum(i.price) AS revenue, sum(i.freight_value) AS freight
+              FROM clean_order_items i JOIN delivered o USING (order_id) JOIN clean_customers c USING (customer_id)
+              GROUP BY 1, 2)
+        GROUP BY 1""",
         "category_ranking": f"""
         SELECT row_number() OVER (ORDER BY revenue DESC, product_category_name)::BIGINT AS rank,
                product_category_name AS category, replace(product_category_name, '_', ' ') AS label,
