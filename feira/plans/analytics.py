@@ -227,7 +227,7 @@ def run_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_churn_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
-    return churn_by_state(kpis_of(spark, source_dir).fact)
+    return churn_by_state(kpis_of(spark, source_dir).frozen().fact)
 
 
 def run_monthly_delivery_performance(spark: SparkSession, source_dir: str) -> DataFrame:

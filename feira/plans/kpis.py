@@ -14,6 +14,7 @@ from feira.functions.numbers import MONEY, money, pct, ratio
 from feira.operators.cleaning import CleanTables
 from feira.plans.load import load_clean
 from feira.plans.questions import category_performance, delivered_orders, month_of, order_values
+from feira.session import freeze
 
 TREND_COLUMNS = ["month", "revenue", "orders", "active_customers", "aov", "mom_growth_pct"]
 
@@ -239,6 +240,16 @@ class KpiSet:
         self.fact = self.fact.persist()
         return self
 
+    def frozen(self) -> "KpiSet":
+        """Compute the fact once now and keep it as a reliable checkpoint.
+
+        For results that read the fact several times (summaries, bundles):
+        every branch then reads the checkpoint instead of cleaning the raw
+        extracts again, and the copy survives the loss of an executor.
+        """
+        self.fact = freeze(self.fact)
+        return self
+
     def unpersist(self) -> None:
         self.fact.unpersist()
 
@@ -293,7 +304,7 @@ def run_repeat_purchase_rate(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_churn_proxy(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpis_of(spark, source_dir).churn
+    return kpis_of(spark, source_dir).frozen().churn
 
 
 def run_category_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -305,7 +316,7 @@ def run_region_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_kpi_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return kpis_of(spark, source_dir).summary
+    return kpis_of(spark, source_dir).frozen().summary
 
 
 def run_recent_trend(spark: SparkSession, source_dir: str) -> DataFrame:
