@@ -235,18 +235,27 @@ class KpiSet:
         self.tables = tables
         self.days = days
         self.fact = order_fact_of(tables)
+        self._lines = None
+        self._orders = None
 
     def persist(self) -> "KpiSet":
         self.fact = self.fact.persist()
         return self
 
-    def frozen(self) -> "KpiSet":
+    def frozen(self, with_lines: bool = False) -> "KpiSet":
         """Compute the fact once now and keep it as a reliable checkpoint.
 
         For results that read the fact several times (summaries, bundles):
         every branch then reads the checkpoint instead of cleaning the raw
         extracts again, and the copy survives the loss of an executor.
+        With ``with_lines`` the clean orders and lines are frozen first and
+        shared by the fact and the category report.
         """
+        if with_lines:
+            t = self.tables
+            self._orders = freeze(t.orders)
+            self._lines = freeze(t.lines)
+            self.fact = order_fact(self._orders, t.customers, self._lines)
         self.fact = freeze(self.fact)
         return self
 
@@ -272,7 +281,9 @@ class KpiSet:
     @property
     def category(self) -> DataFrame:
         t = self.tables
-        return category_breakdown(t.lines, t.orders, t.product_categories)
+        lines = self._lines if self._lines is not None else t.lines
+        orders = self._orders if self._orders is not None else t.orders
+        return category_breakdown(lines, orders, t.product_categories)
 
     @property
     def region(self) -> DataFrame:
