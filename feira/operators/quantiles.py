@@ -4,14 +4,15 @@
 position q * (n - 1) of the sorted values).  It never gathers more than
 ``max_local`` rows on the driver:
 
-1. One pass counts the values and estimates their number of distinct values.
-   When the distinct values are few (money in cents, grams), their counts are
-   grouped in a distributed aggregation and only the (value, count) pairs are
-   brought back, from which every rank is read off.
+1. One grouped pass counts rows per distinct value.  When there are at most
+   ``max_local`` distinct values (money in cents, grams), only those
+   (value, count) pairs reach the driver, and every rank is read off them.
 2. Otherwise each wanted rank is found by narrowing: approximate quantiles
    give a few thousand pivots, a second pass counts rows per pivot range,
    and only the range that holds the rank is kept.  This repeats until the
    range holds few rows (or a single value), which are then read directly.
+   A value repeated so often that the pivots cannot split its range is
+   split off on its own.
 """
 
 from __future__ import annotations
