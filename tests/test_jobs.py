@@ -115,3 +115,14 @@ def test_incremental_trend_equals_full_and_rerun_is_noop(spark, small_dir, scrat
         result = merge_batch(spark, ob, ib, customers, products, store)
     full = kpis_of(spark, small_dir).monthly
     assert result.exceptAll(full).count() == 0 and full.exceptAll(result).count() == 0
+
+
+def test_items_layout_round_trip(spark, small_dir, scratch):
+    from feira.operators.integrity import item_surrogate_ids
+    from feira.plans.jobs import clustered_items_layout
+
+    items = item_surrogate_ids(load_clean(spark, small_dir).order_items)
+    want = sorted(map(tuple, items.collect()))
+    back = clustered_items_layout(items, os.path.join(scratch, "items"))
+    assert sorted(map(tuple, back.collect())) == want
+    assert back.columns == items.columns

@@ -77,3 +77,16 @@ def test_ranking_and_bundle(spark, small_dir):
     assert len(doc["kpi"]) == 10
     revenues = [float(c["revenue"]) for c in doc["category"]]
     assert revenues == sorted(revenues, reverse=True)
+
+
+def test_cards_with_unknown_growth(spark):
+    m = trend(spark, [(dt.date(2024, 1, 1), Decimal("1234.50"), 2, 2, Decimal("617.25"), None)])
+    life = spark.createDataFrame([("p1", 2)], "customer_unique_id string, n_orders bigint")
+    rep = spark.createDataFrame([(1, 1, Decimal("100.0"))], "repeat_customers bigint, total_customers bigint, repeat_rate_pct decimal(38,1)")
+    churn = spark.createDataFrame([(0, 0, None)], "eligible bigint, churned bigint, churn_rate_pct decimal(38,1)")
+    cards = kpi_cards(kpi_summary(m, life, rep, churn), m).collect()
+    assert cards[0]["label"] == "Total Revenue (1mo)" and cards[0]["value"] == "$1,235"
+    assert cards[1]["value"] == "100%"
+    assert cards[2]["value"] is None
+    assert cards[3]["value"] == "$617.25"
+    assert cards[4]["label"] == "Jan 24 Revenue" and cards[4]["direction"] == "neutral" and cards[4]["note"] is None
