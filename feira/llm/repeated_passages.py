@@ -27,7 +27,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feira.session import freeze
+from feira.session import freeze, scratch_path
 
 WINDOW_WORDS = 35
 ANCHOR_WORDS = 16
@@ -209,16 +209,20 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     sketch = docs.sparkSession.sparkContext.broadcast(repeated_cells(docs, window))
     kind = docs.schema["id"].dataType.simpleString()
     schema = f"id {kind}, mark long, start int, anchor long, block long, windows array<long>"
-    blocks = freeze(docs.mapInPandas(_finder(window, sketch), schema))
-    distinct = blocks.groupBy("anchor", "block").agg(F.count("*").alias("n"), F.max("windows").alias("windows"))
-    single = distinct.select("anchor", "block", "n", F.posexplode("windows").alias("at", "window"))
-    often = single.groupBy("anchor", "window").agg(F.sum("n").alias("total")).where("total > 1")
-    masks = (
-        single.join(often, ["anchor", "window"], "left_semi")
-        .groupBy("anchor", "block")
-        .agg(F.bit_or(F.expr("shiftleft(1L, at)")).alias("repeated"))
-    )
-    return blocks.select("id", "mark", "start", "anchor", "block").join(masks, ["anchor", "block"]).select("id", "mark", "start", "repeated")
+    # A written table rather than a checkpoint: it is smaller, and each use reads only its columns.
+    path = scratch_path(docs.sparkSession, "blocks")
+    docs.mapInPandas(_finder(window, sketch), schema).write.parquet(path)
+    blocks = docs.sparkSession.read.schema(schema).parquet(path)
+
+    contents = freeze(blocks.groupBy("anchor", "block").agg(F.count("*").alias("n"), F.max(F.size("windows")).alias("size")))
+    copied = contents.where("n > 1").select("anchor", "block", F.expr("shiftleft(1L, size) - 1").alias("repeated"))
+    # Only anchors that stand in different blocks can have windows that repeat outside their own block's copies.
+    mixed = contents.groupBy("anchor").agg(F.count("*").alias("blocks")).where("blocks > 1").select("anchor")
+    single = blocks.join(mixed, "anchor", "left_semi").select("anchor", "block", F.posexplode("windows").alias("at", "window"))
+    often = single.groupBy("anchor", "window").agg(F.count("*").alias("n")).where("n > 1").select("anchor", "window")
+    partly = single.join(often, ["anchor", "window"], "left_semi").select("anchor", "block", F.expr("shiftleft(1L, at)").alias("repeated"))
+    masks = copied.unionByName(partly).groupBy("anchor", "block").agg(F.bit_or("repeated").alias("repeated"))
+    return blocks.join(masks, ["anchor", "block"]).select("id", "mark", "start", "repeated")
 
 
 def _removed(words: list[bytes], blocks: np.ndarray | None, window: int) -> np.ndarray:
