@@ -185,15 +185,22 @@ def _finder(window: int, sketch):
                     maybe &= (bits[cells >> np.uint64(3)] >> (7 - (cells & np.uint64(7))).astype(np.uint8) & 1).astype(bool)
                 chosen = np.flatnonzero(maybe)
                 whole, single = blocks.content(chosen)
-                of_text = first + blocks.text[chosen]
+                of_text, anchor, starts = blocks.text[chosen], blocks.anchor[chosen], blocks.start[chosen]
+                # A text that repeats itself gives one row for all places of a block.
+                order = np.lexsort((starts, whole, anchor, of_text))
+                same = np.ones(len(order), bool)
+                for column in (of_text, anchor, whole):
+                    same[1:] &= column[order[1:]] == column[order[:-1]]
+                heads = np.flatnonzero(~same | (np.arange(len(order)) == 0))
+                one = order[heads]
                 yield pd.DataFrame(
                     {
-                        "id": ids[of_text],
-                        "mark": marks[of_text],
-                        "start": blocks.start[chosen],
-                        "anchor": blocks.anchor[chosen].view(np.int64),
-                        "block": whole.view(np.int64),
-                        "windows": single,
+                        "id": ids[first + of_text[one]],
+                        "mark": marks[first + of_text[one]],
+                        "starts": np.split(starts[order].astype(np.int32), heads[1:]) if len(heads) else [],
+                        "anchor": anchor[one].view(np.int64),
+                        "block": whole[one].view(np.int64),
+                        "windows": [single[k] for k in one],
                     }
                 )
 
@@ -201,38 +208,40 @@ def _finder(window: int, sketch):
 
 
 def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """Return (id, mark, start, repeated) for each block with repeated windows.
+    """Return (id, mark, starts, repeated) for each block with repeated windows.
 
-    ``docs`` has (id, mark, text).  Bit k of ``repeated`` says that the window
-    from word ``start + k`` also starts elsewhere.
+    ``docs`` has (id, mark, text).  Bit k of ``repeated`` says that the windows
+    from word ``start + k`` also start elsewhere, for each of ``starts``.
     """
     sketch = docs.sparkSession.sparkContext.broadcast(repeated_cells(docs, window))
     kind = docs.schema["id"].dataType.simpleString()
-    schema = f"id {kind}, mark long, start int, anchor long, block long, windows array<long>"
+    schema = f"id {kind}, mark long, starts array<int>, anchor long, block long, windows array<long>"
     # A written table rather than a checkpoint: it is smaller, and each use reads only its columns.
     path = scratch_path(docs.sparkSession, "blocks")
     docs.mapInPandas(_finder(window, sketch), schema).write.parquet(path)
     blocks = docs.sparkSession.read.schema(schema).parquet(path)
 
-    contents = freeze(blocks.groupBy("anchor", "block").agg(F.count("*").alias("n"), F.max(F.size("windows")).alias("size")))
+    contents = freeze(blocks.groupBy("anchor", "block").agg(F.sum(F.size("starts")).alias("n"), F.max(F.size("windows")).alias("size")))
     copied = contents.where("n > 1").select("anchor", "block", F.expr("shiftleft(1L, size) - 1").alias("repeated"))
     # Only anchors that stand in different blocks can have windows that repeat outside their own block's copies.
     mixed = contents.groupBy("anchor").agg(F.count("*").alias("blocks")).where("blocks > 1").select("anchor")
-    single = blocks.join(mixed, "anchor", "left_semi").select("anchor", "block", F.posexplode("windows").alias("at", "window"))
-    often = single.groupBy("anchor", "window").agg(F.count("*").alias("n")).where("n > 1").select("anchor", "window")
+    single = blocks.join(mixed, "anchor", "left_semi").select(
+        "anchor", "block", F.size("starts").alias("places"), F.posexplode("windows").alias("at", "window")
+    )
+    often = single.groupBy("anchor", "window").agg(F.sum("places").alias("n")).where("n > 1").select("anchor", "window")
     partly = single.join(often, ["anchor", "window"], "left_semi").select("anchor", "block", F.expr("shiftleft(1L, at)").alias("repeated"))
     masks = copied.unionByName(partly).groupBy("anchor", "block").agg(F.bit_or("repeated").alias("repeated"))
-    return blocks.join(masks, ["anchor", "block"]).select("id", "mark", "start", "repeated")
+    return blocks.join(masks, ["anchor", "block"]).select("id", "mark", "starts", "repeated")
 
 
-def _removed(words: list[bytes], blocks: np.ndarray | None, window: int) -> np.ndarray:
-    """True for each word that a repeated window covers."""
-    change = np.zeros(len(words) + 1, np.int64)
-    for start, mask in () if blocks is None else blocks:
+def _removed(count: int, blocks: list[tuple[np.ndarray, int]], window: int) -> np.ndarray:
+    """True for each of ``count`` words that a repeated window covers."""
+    change = np.zeros(count + 1, np.int64)
+    for starts, mask in blocks:
         for k in range(int(mask).bit_length()):
             if mask >> k & 1:
-                change[start + k] += 1
-                change[start + k + window] -= 1
+                change[starts + k] += 1
+                change[starts + k + window] -= 1
     return np.cumsum(change[:-1]) > 0
 
 
@@ -249,7 +258,7 @@ def remove_repeated_passages(
         F.col(id_col).alias("id"), F.xxhash64(F.col(text_col)).alias("mark"), F.col(text_col).alias("text")
     )
     found = repeated_windows(rows, window).groupBy(F.col("id").alias("found_id"), F.col("mark").alias("found_mark"))
-    per_row = found.agg(F.collect_set(F.struct("start", "repeated")).alias("blocks"))
+    per_row = found.agg(F.collect_set(F.struct("starts", "repeated")).alias("blocks"))
     joined = rows.join(per_row, F.col("id").eqNullSafe(F.col("found_id")) & (F.col("mark") == F.col("found_mark")), "left")
 
     def each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -257,14 +266,14 @@ def remove_repeated_passages(
             out = []
             for text, starts, masks in zip(batch["text"], batch["starts"], batch["masks"]):
                 words = (text or "").encode().split()
-                gone = _removed(words, None if starts is None else list(zip(starts.tolist(), masks.tolist())), window)
+                gone = _removed(len(words), [] if starts is None else list(zip(starts, masks.tolist())), window)
                 kept = b" ".join([w for w, g in zip(words, gone.tolist()) if not g]) if gone.any() else b" ".join(words)
                 out.append((len(words), int(gone.sum()), kept.decode()))
             result = pd.DataFrame(out, columns=["n_words", "n_removed", "kept"])
             yield pd.concat([batch[["id"]].reset_index(drop=True), result], axis=1)
 
     kind = rows.schema["id"].dataType.simpleString()
-    return joined.select("id", "text", F.col("blocks.start").alias("starts"), F.col("blocks.repeated").alias("masks")).mapInPandas(
+    return joined.select("id", "text", F.col("blocks.starts").alias("starts"), F.col("blocks.repeated").alias("masks")).mapInPandas(
         each, f"id {kind}, n_words long, n_removed long, kept string"
     )
 
