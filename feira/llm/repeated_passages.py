@@ -145,7 +145,9 @@ def _sketcher(window: int):
                 segments = (cells >> np.uint64(SEGMENT_BITS)).astype(np.int64) + (row << (SKETCH_BITS - SEGMENT_BITS))
                 offsets = (cells & np.uint64((1 << SEGMENT_BITS) - 1)).astype("<u4")
                 names, cuts = np.unique(segments, return_index=True)
-                yield pd.DataFrame({"segment": names, "cells": [c.tobytes() for c in np.split(offsets, cuts[1:])]})
+                if len(names):
+                    parts = np.split(offsets, cuts[1:])
+                    yield pd.DataFrame({"segment": names, "cells": [c.tobytes() for c in parts]})
 
     return each
 
@@ -184,6 +186,8 @@ def _finder(window: int, sketch):
                 for bits, cells in zip(sketch.value, _cells(blocks.anchor)):
                     maybe &= (bits[cells >> np.uint64(3)] >> (7 - (cells & np.uint64(7))).astype(np.uint8) & 1).astype(bool)
                 chosen = np.flatnonzero(maybe)
+                if not len(chosen):
+                    continue
                 whole, single = blocks.content(chosen)
                 of_text, anchor, starts = blocks.text[chosen], blocks.anchor[chosen], blocks.start[chosen]
                 # A text that repeats itself gives one row for all places of a block.
@@ -197,7 +201,7 @@ def _finder(window: int, sketch):
                     {
                         "id": ids[first + of_text[one]],
                         "mark": marks[first + of_text[one]],
-                        "starts": np.split(starts[order].astype(np.int32), heads[1:]) if len(heads) else [],
+                        "starts": np.split(starts[order].astype(np.int32), heads[1:]),
                         "anchor": anchor[one].view(np.int64),
                         "block": whole[one].view(np.int64),
                         "windows": [single[k] for k in one],
