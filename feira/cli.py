@@ -1,8 +1,10 @@
 """Command-line entry points for scheduled runs.
 
     python -m feira.cli load    --source RAW_DIR --target CLEAN_DIR
-    python -m feira.cli refresh --source RAW_DIR --target EXPORT_DIR
-    python -m feira.cli export  --source RAW_DIR --target EXPORT_DIR
+    python -m feira.cli refresh --source CLEAN_DIR --target EXPORT_DIR
+    python -m feira.cli export  --source CLEAN_DIR --target EXPORT_DIR
+
+``load`` cleans the raw extracts; the reports read the tables it published.
 
 ``refresh`` is the daily job: it recomputes every KPI report and the
 dashboard document, logs the latest month, its revenue and the run time,
@@ -22,7 +24,7 @@ from pyspark.sql import SparkSession
 
 from feira.plans import jobs
 from feira.plans.kpis import KpiSet
-from feira.plans.load import load_clean, load_raw
+from feira.plans.load import load_raw
 
 log = logging.getLogger("feira")
 
@@ -30,10 +32,10 @@ log = logging.getLogger("feira")
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="feira", description=__doc__.splitlines()[0])
     parser.add_argument("command", choices=["load", "refresh", "export"])
-    parser.add_argument("--source", required=True, help="folder with the five raw extracts (Parquet)")
+    parser.add_argument("--source", required=True, help="raw extracts for load, the published clean tables otherwise")
     parser.add_argument("--target", required=True, help="output folder")
     args = parser.parse_args(argv)
-    logging.basicConfig(level=logging.INFO, format="%(asctime)s  %(levelname)s  %(message)s")
+    logging.basicConfig(level=logging.INFO, format="%(levelname)s %(name)s %(asctime)s: %(message)s")
     started = time.time()
     # Let adaptive execution also size the partitions of cached results
     # (the refresh caches the order fact while it writes the reports).
@@ -49,7 +51,7 @@ def main(argv: list[str] | None = None) -> int:
             for r in rows:
                 log.info("%s: %d raw rows, %d clean rows", r["table_name"], r["raw_rows"], r["clean_rows"])
         elif args.command == "refresh":
-            row = jobs.kpi_refresh(KpiSet(load_clean(spark, args.source)), args.target).first()
+            row = jobs.kpi_refresh(KpiSet(jobs.load_published(spark, args.source)), args.target).first()
             log.info(
                 "refresh done in %.1fs; latest month %s, revenue %s, %d months",
                 time.time() - started,
@@ -58,7 +60,7 @@ def main(argv: list[str] | None = None) -> int:
                 row["months"],
             )
         else:
-            jobs.export_kpis(KpiSet(load_clean(spark, args.source)), args.target).collect()
+            jobs.export_kpis(KpiSet(jobs.load_published(spark, args.source)), args.target).collect()
             log.info("export done in %.1fs", time.time() - started)
     except Exception:
         log.exception("%s failed", args.command)

@@ -1,118 +1,56 @@
 """Exact quantiles without sorting the whole column in one place.
 
 ``exact_quantiles`` returns linearly interpolated quantiles (the value at
-position q * (n - 1) of the sorted values).  It never gathers more than
-``max_local`` rows on the driver:
-
-1. One grouped pass counts rows per distinct value.  When there are at most
-   ``max_local`` distinct values (money in cents, grams), only those
-   (value, count) pairs reach the driver, and every rank is read off them.
-2. Otherwise each wanted rank is found by narrowing: approximate quantiles
-   give a few thousand pivots, a second pass counts rows per pivot range,
-   and only the range that holds the rank is kept.  This repeats until the
-   range holds few rows (or a single value), which are then read directly.
-   A value repeated so often that the pivots cannot split its range is
-   split off on its own.
+position q * (n - 1) of the sorted values), the same way at every size:
+
+1. Rows are counted per distinct value, which collapses repeated values before
+   anything moves, and the values are range-partitioned.
+2. Only the number of rows per partition reaches the driver.  It tells which
+   partitions hold the wanted ranks.
+3. Running counts inside those partitions give the values at the ranks.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_V = "_qv"
-
+from feira.session import freeze
 
-def _bucket_expr(v: Column, edges: list[float], lo: int = 0, hi: int | None = None) -> Column:
-    """Index of the first edge >= v (number of edges below v), as a binary CASE tree."""
-    if hi is None:
-        hi = len(edges)
-    if lo >= hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(v <= F.lit(edges[mid]), _bucket_expr(v, edges, lo, mid)).otherwise(
-        _bucket_expr(v, edges, mid + 1, hi)
-    )
+_V = "_qv"
 
 
 def _ranks(n: int, probs: list[float]) -> list[tuple[int, int, float]]:
-    out = []
-    for q in probs:
-        pos = q * (n - 1)
-        lo = math.floor(pos)
-        hi = min(lo + 1, n - 1)
-        out.append((lo, hi, pos - lo))
-    return out
-
-
-def _read_ranks(pairs: list[tuple[float, int]], wanted: set[int]) -> dict[int, float]:
-    found: dict[int, float] = {}
-    seen = 0
-    for value, count in pairs:
-        for r in wanted:
-            if r not in found and seen <= r < seen + count:
-                found[r] = value
-        seen += count
-    return found
-
-
-def _value_at_rank(values: DataFrame, n: int, rank: int, max_local: int, pivots: int) -> float:
-    v = F.col(_V)
-    lo = hi = None  # current range is (lo, hi]
-    offset = rank
-    count = n
-    for _ in range(256):
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (v > F.lit(lo))
-        if hi is not None:
-            cond = cond & (v <= F.lit(hi))
-        sub = values.where(cond)
-        if count <= max_local:
-            pairs = [(r[_V], r["c"]) for r in sub.groupBy(_V).agg(F.count("*").alias("c")).orderBy(_V).collect()]
-            return _read_ranks(pairs, {offset})[offset]
-        grid = [i / pivots for i in range(1, pivots)]
-        edges = sorted(set(sub.agg(F.percentile_approx(v, grid, 10 * pivots).alias("e")).first()["e"]))
-        stats = (
-            sub.groupBy(_bucket_expr(v, edges).alias("b"))
-            .agg(F.count("*").alias("c"), F.min(v).alias("mn"), F.max(v).alias("mx"))
-            .orderBy("b")
-            .collect()
-        )
-        seen = 0
-        for row in stats:
-            if seen <= offset < seen + row["c"]:
-                break
-            seen += row["c"]
-        if row["mn"] == row["mx"]:
-            return row["mn"]
-        b = row["b"]
-        new_lo = edges[b - 1] if b > 0 else lo
-        new_hi = edges[b] if b < len(edges) else hi
-        if (new_lo, new_hi) == (lo, hi):
-            # The pivots did not split the range: one value repeated at its top
-            # dominates it.  Split that value off and keep only what is below.
-            top = row["mx"]
-            below = sub.where(v < F.lit(top)).agg(F.count("*").alias("c"), F.max(v).alias("mx")).first()
-            if offset >= below["c"]:
-                return top
-            hi, count = below["mx"], below["c"]
-            continue
-        offset -= seen
-        count = row["c"]
-        lo, hi = new_lo, new_hi
-    raise RuntimeError("exact quantile search did not converge")
-
-
-def exact_quantiles(
-    df: DataFrame,
-    column: str | Column,
-    probs: list[float],
-    max_local: int = 200_000,
-    pivots: int = 2048,
-) -> tuple[int, list[float | None]]:
+    """For each quantile the two neighbouring ranks and the weight of the upper one."""
+    positions = [q * (n - 1) for q in probs]
+    return [(math.floor(p), min(math.floor(p) + 1, n - 1), p - math.floor(p)) for p in positions]
+
+
+def _values_at(counts: DataFrame, sizes: list[tuple[int, int]], ranks: set[int]) -> dict[int, float]:
+    """The value at each rank; ``sizes`` lists (partition, rows) in value order."""
+    hit = F.lit(False)
+    start, starts = 0, {}
+    for part, size in sizes:
+        starts[part] = start
+        for rank in ranks:
+            if start <= rank < start + size:
+                inside = (F.col("upto") > rank - start) & (F.col("upto") - F.col("c") <= rank - start)
+                hit = hit | ((F.col("part") == part) & inside)
+        start += size
+    needed = [p for p, size in sizes if any(starts[p] <= r < starts[p] + size for r in ranks)]
+    upto = F.sum("c").over(Window.partitionBy("part").orderBy(_V))
+    rows = counts.where(F.col("part").isin(needed)).withColumn("upto", upto).where(hit).collect()
+    return {
+        rank: row[_V]
+        for row in rows
+        for rank in ranks
+        if row["upto"] - row["c"] <= rank - starts[row["part"]] < row["upto"]
+    }
+
+
+def exact_quantiles(df: DataFrame, column: str | Column, probs: list[float]) -> tuple[int, list[float | None]]:
     """Count of non-null values and their exact interpolated quantiles.
 
     NaN counts as missing.  Returns ``(n, [quantile per prob])``; quantiles are
@@ -120,26 +58,16 @@ def exact_quantiles(
     """
     c = F.col(column) if isinstance(column, str) else column
     values = df.select(c.cast("double").alias(_V)).where(F.col(_V).isNotNull() & ~F.isnan(_V))
-    # First try: the distinct values with their counts, fetched only if there
-    # are at most max_local of them (the limit stops the fetch otherwise).
-    grouped = values.groupBy(_V).agg(F.count("*").alias("c")).limit(max_local + 1).collect()
-    if len(grouped) <= max_local:
-        pairs = sorted((r[_V], r["c"]) for r in grouped)
-        n = sum(cnt for _, cnt in pairs)
-        if n == 0:
-            return 0, [None for _ in probs]
-        targets = _ranks(n, probs)
-        found = _read_ranks(pairs, {r for lo, hi, _ in targets for r in (lo, hi)})
-    else:
-        n = values.count()
-        targets = _ranks(n, probs)
-        wanted = {r for lo, hi, _ in targets for r in (lo, hi)}
-        found = {r: _value_at_rank(values, n, r, max_local, pivots) for r in sorted(wanted)}
-    out = []
-    for lo, hi, frac in targets:
-        a, b = found[lo], found[hi]
-        out.append(a + (b - a) * frac if frac else a)
-    return n, out
+    ranged = values.groupBy(_V).agg(F.count("*").alias("c")).repartitionByRange(_V)
+    # Frozen, because range bounds come from a sample and must not change between the passes.
+    counts = freeze(ranged.withColumn("part", F.spark_partition_id()))
+    sizes = [tuple(r) for r in counts.groupBy("part").agg(F.sum("c")).orderBy("part").collect()]
+    n = sum(size for _, size in sizes)
+    if n == 0:
+        return 0, [None for _ in probs]
+    targets = _ranks(n, probs)
+    found = _values_at(counts, sizes, {r for low, high, _ in targets for r in (low, high)})
+    return n, [found[low] + (found[high] - found[low]) * weight for low, high, weight in targets]
 
 
 def exact_median(df: DataFrame, column: str | Column) -> float | None:

@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feira.functions.numbers import money, pct, ratio
+from feira.functions.text import clean_category
+from feira.operators.cleaning import product_listings
 from feira.plans.kpis import churn_flags, customer_lifecycle, kpis_of
-from feira.plans.load import load_clean
+from feira.plans.load import load_clean, load_raw
 from feira.plans.questions import (
     late_flag,
     mean_days,
@@ -191,19 +193,19 @@ def customer_value(fact: DataFrame) -> DataFrame:
     )
 
 
-def approx_active_customers(fact: DataFrame, lg_config_k: int = 14) -> DataFrame:
-    """Estimated distinct people per month from HLL sketches (Apache DataSketches).
+def approx_active_customers(fact: DataFrame, lg_entries: int = 14) -> DataFrame:
+    """Estimated distinct people per month from theta sketches (Apache DataSketches).
 
-    Sketches are built per month on the map side and merged, so no
-    per-person shuffle happens.  Small months are counted exactly (the
-    sketch keeps individual hashes until it fills); large ones have a
-    relative standard error of about 0.8% at ``lg_config_k = 14``.
+    Sketches are built per month on the map side and merged, so no per-person
+    shuffle happens.  A sketch keeps the smallest hashes, so the order of rows
+    doesn't change the estimate.  Months of up to about 16,000 people are
+    counted exactly; larger ones have a relative standard error of about 0.8%.
     """
     return (
         fact.where(F.col("month").isNotNull())
         .groupBy("month")
-        .agg(F.hll_sketch_agg("customer_unique_id", lg_config_k).alias("sketch"))
-        .select("month", F.hll_sketch_estimate("sketch").cast("double").alias("active_customers_estimate"))
+        .agg(F.theta_sketch_agg("customer_unique_id", lg_entries).alias("sketch"))
+        .select("month", F.theta_sketch_estimate("sketch").cast("double").alias("active_customers_estimate"))
         .orderBy("month")
     )
 
@@ -287,3 +289,68 @@ def run_status_mix_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
 def run_freight_share_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     t = load_clean(spark, source_dir)
     return freight_share_by_state(t.order_items, t.orders, t.customers)
+
+
+def seller_monthly_late_rate(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per seller and purchase month: orders with a delivery time, late ones and their share.
+
+    An order counts once for each of its sellers, however many lines it has.
+    """
+    timed = orders.where(
+        (F.col("order_status") == "delivered")
+        & F.col("order_delivered_customer_date").isNotNull()
+        & F.col("order_purchase_timestamp").isNotNull()
+    ).select("order_id", month_of("order_purchase_timestamp").alias("month"), late_flag(orders).alias("late"))
+    per_order = items.select("seller_id", "order_id").distinct().join(timed, "order_id")
+    return (
+        per_order.groupBy("seller_id", "month")
+        .agg(F.count("*").alias("timed_orders"), F.count_if("late").alias("late_orders"))
+        .withColumn("late_rate_pct", pct("late_orders", "timed_orders"))
+        .orderBy("seller_id", "month")
+    )
+
+
+def basket_size_by_month(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Mean lines and mean distinct sellers per delivered order with lines, per purchase month."""
+    baskets = (
+        items.groupBy("order_id", "seller_id")
+        .agg(F.count("*").alias("lines"))
+        .groupBy("order_id")
+        .agg(F.sum("lines").alias("lines"), F.count("*").alias("sellers"))
+    )
+    delivered = orders.where(
+        (F.col("order_status") == "delivered") & F.col("order_purchase_timestamp").isNotNull()
+    ).select("order_id", month_of("order_purchase_timestamp").alias("month"))
+    return (
+        baskets.join(delivered, "order_id")
+        .groupBy("month")
+        .agg(F.count("*").alias("orders"), F.sum("lines").alias("lines"), F.sum("sellers").alias("sellers"))
+        .select("month", "orders", ratio("lines", "orders", 2).alias("avg_lines"), ratio("sellers", "orders", 2).alias("avg_sellers"))
+        .orderBy("month")
+    )
+
+
+def product_category_drift(products_raw: DataFrame) -> DataFrame:
+    """Products whose listings map to different categories, with the one that cleaning keeps."""
+    mapped = products_raw.select("product_id", clean_category("product_category_name").alias("category"))
+    drifting = (
+        mapped.groupBy("product_id")
+        .agg(F.array_sort(F.collect_set("category")).alias("categories"))
+        .where(F.size("categories") > 1)
+    )
+    kept = product_listings(products_raw).select("product_id", F.col("product_category_name").alias("kept_category"))
+    return drifting.join(kept, "product_id").select("product_id", "kept_category", "categories").orderBy("product_id")
+
+
+def run_seller_monthly_late_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = load_clean(spark, source_dir)
+    return seller_monthly_late_rate(t.lines, t.orders)
+
+
+def run_basket_size_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = load_clean(spark, source_dir)
+    return basket_size_by_month(t.lines, t.orders)
+
+
+def run_product_category_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    return product_category_drift(load_raw(spark, source_dir).products)

@@ -15,16 +15,17 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feira.functions.formats import iso_time
 from feira.operators.cleaning import CleanTables, clean_all
 from feira.operators.dedupe import data_columns
-from feira.operators.integrity import foreign_key_violations, item_surrogate_ids, primary_key_violations
+from feira.operators.integrity import cleaning_audit, foreign_key_violations, item_surrogate_ids, primary_key_violations
 from feira.operators import noise
 from feira.plans.kpis import KpiSet, recent_trend
 from feira.plans.load import load_raw
 from feira.plans.questions import month_of
 from feira.plans.reports import bundle_json, report_bundle
 from feira.schemas import RAW_OF_CLEAN
-from feira.session import freeze, scratch_path
+from feira.session import freeze, output_root
 from feira.sources.raw import POSITION_FILE, POSITION_ROW, RawTables, read_raw_csv
 from feira.sources.sinks import export_csv, write_clustered, write_json_document, write_table
 
@@ -37,7 +38,7 @@ class PublishBlocked(RuntimeError):
 
 @dataclass(frozen=True)
 class FrozenTables:
-    """Materialized clean tables, shaped like ``CleanTables`` for the key checks."""
+    """Materialized clean tables, shaped like ``CleanTables`` for checks and reports."""
 
     customers: DataFrame
     sellers: DataFrame
@@ -54,12 +55,10 @@ class FrozenTables:
         return self.products
 
 
-def output_root(spark: SparkSession, name: str) -> str:
-    """Where a job run writes: ``feira.output.dir/name`` when configured, else a new scratch folder."""
-    base = spark.conf.get("feira.output.dir", None)
-    if base:
-        return f"{base.rstrip('/')}/{name}"
-    return scratch_path(spark, name)
+def load_published(spark: SparkSession, folder: str) -> FrozenTables:
+    """The five clean tables that ``clean_and_load`` wrote to ``folder``; nothing is cleaned again."""
+    tables = ("customers", "sellers", "products", "orders", "order_items")
+    return FrozenTables(*(spark.read.parquet(f"{folder.rstrip('/')}/{name}") for name in tables))
 
 
 # Load ----------------------------------------------------------------------------------
@@ -68,8 +67,10 @@ def output_root(spark: SparkSession, name: str) -> str:
 def clean_and_load(spark: SparkSession, raw: RawTables, target: str) -> DataFrame:
     """Clean the five extracts, validate keys, then replace the five clean tables.
 
-    Keys are checked before anything is written; any violation raises
-    ``PublishBlocked`` and leaves the previous tables untouched.  The lines
+    Keys are checked before any of the five is written; every violation is
+    listed beside the target, in ``<target>_key_violations``, and one is enough to raise ``PublishBlocked`` and
+    leave the previous tables untouched.  ``cleaning_audit`` under the target
+    records the rows dropped per reason.  The lines
     get dense ids (frozen by a checkpoint), so a rerun writes the same rows.
     Returns (table_name, raw_rows, clean_rows).
     """
@@ -84,10 +85,13 @@ def clean_and_load(spark: SparkSession, raw: RawTables, target: str) -> DataFram
         lines=freeze(t.order_items),
     )
     items = item_surrogate_ids(frozen.order_items)
-    pk = primary_key_violations(frozen, items).limit(20).collect()
-    fk = foreign_key_violations(frozen).limit(20).collect()
-    if pk or fk:
-        raise PublishBlocked(f"key violations, nothing published: primary {pk[:5]}, foreign {fk[:5]}")
+    base = target.rstrip("/")
+    bad = {"primary": primary_key_violations(frozen, items), "foreign": foreign_key_violations(frozen)}
+    for name, rows in bad.items():
+        write_table(rows, f"{base}_key_violations/{name}")
+    found = {name: spark.read.parquet(f"{base}_key_violations/{name}").count() for name in bad}
+    if any(found.values()):
+        raise PublishBlocked(f"key violations {found}, no table published; they are listed in {base}_key_violations")
     clean = {
         "customers": frozen.customers,
         "sellers": frozen.sellers,
@@ -95,6 +99,7 @@ def clean_and_load(spark: SparkSession, raw: RawTables, target: str) -> DataFram
         "orders": frozen.orders,
         "order_items": items,
     }
+    write_table(cleaning_audit(raw, frozen), f"{base}/cleaning_audit")
     raw_by_name = raw.by_name()
     counts = []
     for name, df in clean.items():
@@ -273,7 +278,7 @@ def dirty_copy(t: CleanTables, items_with_ids: DataFrame, seed: str = "rt") -> R
     for c in ("order_purchase_timestamp", "order_approved_at", "order_delivered_carrier_date", "order_delivered_customer_date"):
         orders = noise.inject_date_formats(orders, c, "order_id", f"{seed}-{c}")
     orders = orders.withColumn(
-        "order_estimated_delivery_date", F.date_format("order_estimated_delivery_date", "yyyy-MM-dd HH:mm:ss")
+        "order_estimated_delivery_date", iso_time("order_estimated_delivery_date")
     )
     orders = noise.inject_duplicates(orders, "order_id", f"{seed}-odup")
     items = noise.inject_invalid_prices(items_with_ids, "price", "id", f"{seed}-bad")

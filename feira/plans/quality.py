@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from feira.operators import integrity, profiling
 from feira.operators.cleaning import clean_all
 from feira.plans.load import load_raw
+from feira.session import output_root
+from feira.sources.sinks import write_table
 
 
 def run_item_surrogate_ids(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -33,7 +35,9 @@ def run_cleaning_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 def run_item_rejections(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = load_raw(spark, source_dir)
     t = clean_all(raw)
-    return integrity.item_rejections(raw.order_items, t.product_categories, t.orders)
+    path = output_root(spark, "rejected_order_items")
+    write_table(integrity.item_rejections(raw.order_items, t.product_categories, t.orders), path)
+    return spark.read.parquet(path)
 
 
 def run_parse_failures(spark: SparkSession, source_dir: str) -> DataFrame:

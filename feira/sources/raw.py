@@ -80,25 +80,30 @@ def read_raw_csv(
 ) -> DataFrame:
     """Read header CSV extracts of one raw table with its declared schema.
 
-    Fields may be quoted, with quotes doubled inside; spaces inside fields are
-    kept.  The missing-value tokens (``MISSING_TOKENS``) become null, as does
+    Columns are matched by header name, in any order; a missing one is an error.
+    Fields may be quoted, with quotes doubled and line breaks allowed inside;
+    spaces are kept.  A file with such fields can't be split, so deliver large
+    extracts as many files.  The missing-value tokens (``MISSING_TOKENS``) become null, as does
     an empty field.  With ``with_position`` the file path and the byte offset
     of the file split plus a per-split counter give each row an ordering key.
     """
     schema = RAW_SCHEMAS[table]
-    reader = (
-        spark.read.schema(schema)
-        .option("header", True)
+    found = (
+        spark.read.option("header", True)
         .option("quote", '"')
         .option("escape", '"')
-        .option("multiLine", False)
+        .option("multiLine", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("mode", "PERMISSIVE")
         .option("nullValue", "")
         .option("emptyValue", "")
+        .csv(path)
     )
-    df = reader.csv(path)
+    missing = [f.name for f in schema.fields if f.name not in found.columns]
+    if missing:
+        raise ValueError(f"{table}: the extract has no column {', '.join(missing)}")
+    keep = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
+    df = found.select(*keep, *([F.col("_metadata")] if with_position else []))
     text_cols = [f.name for f in schema.fields if f.dataType.typeName() == "string"]
     df = df.withColumns({c: null_missing_tokens(F.col(c)) for c in text_cols})
     if with_position:
@@ -110,5 +115,5 @@ def read_raw_csv(
                     F.monotonically_increasing_id().alias("seq"),
                 ),
             }
-        )
+        ).drop("_metadata")
     return df

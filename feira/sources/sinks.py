@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feira.functions.formats import iso_time
+
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Replace the Parquet table at ``path`` in full."""
@@ -45,7 +47,7 @@ def _csv_text(df: DataFrame) -> DataFrame:
         if t == "date":
             c = F.date_format(c, "yyyy-MM-dd")
         elif t in ("timestamp", "timestamp_ntz"):
-            c = F.date_format(c, "yyyy-MM-dd HH:mm:ss")
+            c = iso_time(c)
         else:
             c = c.cast("string")
         out.append(c.alias(f.name))
@@ -53,17 +55,15 @@ def _csv_text(df: DataFrame) -> DataFrame:
 
 
 def export_csv(df: DataFrame, path: str, order_by: list | None = None) -> None:
-    """Write a small report as one header CSV file, rows in the given order.
+    """Write a small report as one header CSV file, rows in the order of the typed columns.
 
     Reports are month-, state- or category-level tables, so one output
     partition is safe here; text is written as is (no trimming, no quotes
     unless needed) and nulls as empty fields.
     """
-    text = _csv_text(df)
-    if order_by:
-        text = text.orderBy(*order_by)
+    ordered = df.orderBy(*order_by) if order_by else df
     (
-        text.coalesce(1)
+        _csv_text(ordered.coalesce(1))
         .write.mode("overwrite")
         .option("header", True)
         .option("ignoreLeadingWhiteSpace", False)

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from contextlib import contextmanager
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -230,7 +231,9 @@ def _latest_result(spark: SparkSession, result_path: str, before: int | None = N
     """The newest version of the result table (older than ``before`` if given), or None."""
     try:
         versions = spark.read.parquet(result_path)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     if before is not None:
         versions = versions.where(F.col("epoch") < before)

@@ -6,6 +6,7 @@ import random
 from decimal import Decimal
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from feira.operators.cleaning import clean_customers, clean_products
@@ -17,16 +18,17 @@ from feira.operators.integrity import cleaning_audit, foreign_key_violations, pr
 from rawdata import write_raw_folder
 
 
-def test_exact_quantiles_match_numpy_on_both_paths(spark):
+@pytest.mark.parametrize("distinct", [1, 6, 3000])
+def test_exact_quantiles_match_numpy(spark, distinct):
     rng = random.Random(7)
-    values = [rng.choice([rng.random() * 100, float(rng.randint(0, 5))]) for _ in range(3000)] + [None] * 5
+    pool = [rng.random() * 100 for _ in range(distinct)]
+    values = [rng.choice(pool) for _ in range(3000)] + [None] * 5
     df = spark.createDataFrame([(v,) for v in values], "v double").repartition(4)
     data = np.array([v for v in values if v is not None])
     want = [float(np.quantile(data, q)) for q in (0.25, 0.5, 0.75)]
-    for max_local in (200_000, 50):  # the second forces the narrowing path
-        n, got = exact_quantiles(df, "v", [0.25, 0.5, 0.75], max_local=max_local, pivots=16)
-        assert n == len(data)
-        assert np.allclose(got, want, rtol=0, atol=1e-12), (max_local, got, want)
+    n, got = exact_quantiles(df, "v", [0.25, 0.5, 0.75])
+    assert n == len(data)
+    assert np.allclose(got, want, rtol=0, atol=1e-12)
 
 
 def test_median_fill_interpolates_and_keeps_all_null(spark):
