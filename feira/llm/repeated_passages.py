@@ -20,7 +20,10 @@ receives more blocks and gives the same result.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import compress
 
 import numpy as np
 import pandas as pd
@@ -211,6 +214,13 @@ def _finder(window: int, sketch):
     return each
 
 
+def _written(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` as a table in the shared folder: smaller than a checkpoint, and each use reads only its columns."""
+    path = scratch_path(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """Return (id, mark, starts, repeated) for each block with repeated windows.
 
@@ -220,17 +230,17 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     sketch = docs.sparkSession.sparkContext.broadcast(repeated_cells(docs, window))
     kind = docs.schema["id"].dataType.simpleString()
     schema = f"id {kind}, mark long, starts array<int>, anchor long, block long, windows array<long>"
-    # A written table rather than a checkpoint: it is smaller, and each use reads only its columns.
-    path = scratch_path(docs.sparkSession, "blocks")
-    docs.mapInPandas(_finder(window, sketch), schema).write.parquet(path)
-    blocks = docs.sparkSession.read.schema(schema).parquet(path)
+    blocks = _written(docs.mapInPandas(_finder(window, sketch), schema), "blocks")
 
     contents = freeze(blocks.groupBy("anchor", "block").agg(F.sum(F.size("starts")).alias("n"), F.max(F.size("windows")).alias("size")))
     copied = contents.where("n > 1").select("anchor", "block", F.expr("shiftleft(1L, size) - 1").alias("repeated"))
     # Only anchors that stand in different blocks can have windows that repeat outside their own block's copies.
     mixed = contents.groupBy("anchor").agg(F.count("*").alias("blocks")).where("blocks > 1").select("anchor")
-    single = blocks.join(mixed, "anchor", "left_semi").select(
-        "anchor", "block", F.size("starts").alias("places"), F.posexplode("windows").alias("at", "window")
+    single = _written(
+        blocks.join(mixed, "anchor", "left_semi").select(
+            "anchor", "block", F.size("starts").alias("places"), F.posexplode("windows").alias("at", "window")
+        ),
+        "windows",
     )
     often = single.groupBy("anchor", "window").agg(F.sum("places").alias("n")).where("n > 1").select("anchor", "window")
     partly = single.join(often, ["anchor", "window"], "left_semi").select("anchor", "block", F.expr("shiftleft(1L, at)").alias("repeated"))
@@ -238,15 +248,22 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     return blocks.join(masks, ["anchor", "block"]).select("id", "mark", "starts", "repeated")
 
 
+@lru_cache(1 << 16)
+def _runs(mask: int) -> list[tuple[int, int]]:
+    """First and last position of each run of set bits."""
+    return [(m.start(), m.end() - 1) for m in re.finditer("1+", f"{mask:b}"[::-1])]
+
+
 def _removed(count: int, blocks: list[tuple[np.ndarray, int]], window: int) -> np.ndarray:
     """True for each of ``count`` words that a repeated window covers."""
-    change = np.zeros(count + 1, np.int64)
+    begins, ends = [], []
     for starts, mask in blocks:
-        for k in range(int(mask).bit_length()):
-            if mask >> k & 1:
-                change[starts + k] += 1
-                change[starts + k + window] -= 1
-    return np.cumsum(change[:-1]) > 0
+        for start in starts.tolist():
+            for low, high in _runs(mask):
+                begins.append(start + low)
+                ends.append(start + high + window)
+    change = np.bincount(begins, minlength=count + 1) - np.bincount(ends, minlength=count + 1)
+    return np.cumsum(change[:count]) > 0
 
 
 def remove_repeated_passages(
@@ -270,8 +287,8 @@ def remove_repeated_passages(
             out = []
             for text, starts, masks in zip(batch["text"], batch["starts"], batch["masks"]):
                 words = (text or "").encode().split()
-                gone = _removed(len(words), [] if starts is None else list(zip(starts, masks.tolist())), window)
-                kept = b" ".join([w for w, g in zip(words, gone.tolist()) if not g]) if gone.any() else b" ".join(words)
+                gone = np.zeros(len(words), bool) if starts is None else _removed(len(words), list(zip(starts, masks.tolist())), window)
+                kept = b" ".join(compress(words, (~gone).tolist()) if gone.any() else words)
                 out.append((len(words), int(gone.sum()), kept.decode()))
             result = pd.DataFrame(out, columns=["n_words", "n_removed", "kept"])
             yield pd.concat([batch[["id"]].reset_index(drop=True), result], axis=1)
