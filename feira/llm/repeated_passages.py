@@ -35,7 +35,7 @@ from feira.session import freeze, scratch_path
 WINDOW_WORDS = 35
 ANCHOR_WORDS = 16
 SKETCH_ROWS = 2
-SKETCH_BITS = 26
+SKETCH_BITS = 27
 SEGMENT_BITS = 20
 #: Texts are hashed together up to this many bytes at a time.
 BATCH_BYTES = 1 << 22
