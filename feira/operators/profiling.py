@@ -58,6 +58,28 @@ def duplicate_rows(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows, missing values, distinct texts and longest text of every column of the named tables.
+
+    Equal values of a column are counted map-side first, so a common value is
+    never gathered in one task.  An empty table still has a row per column.
+    """
+    parts = []
+    for name, df in tables.items():
+        cols = data_columns(df)
+        cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in cols])
+        values = df.select(F.inline(cells)).groupBy("column_name", "value").agg(F.count("*").alias("n"))
+        stats = values.groupBy("column_name").agg(
+            F.sum("n").alias("rows"),
+            F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("missing"),
+            F.count("value").alias("distinct_values"),
+            F.max(F.length("value")).cast("bigint").alias("max_length"),
+        )
+        every = df.sparkSession.createDataFrame([(name, c) for c in cols], "table_name string, column_name string")
+        parts.append(every.join(stats, "column_name", "left").select("table_name", "column_name", "rows", "missing", "distinct_values", "max_length"))
+    return reduce(DataFrame.unionByName, parts).fillna(0, ["rows", "missing", "distinct_values"])
+
+
 def key_cardinality(customers_raw: DataFrame, products_raw: DataFrame, products_clean: DataFrame) -> DataFrame:
     """Distinct accounts and people; distinct category spellings before and after cleaning."""
     accounts = customers_raw.agg(F.count_distinct("customer_id").alias("accounts"))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 import time
+import uuid
 from dataclasses import dataclass
 from functools import reduce
 
@@ -54,24 +55,55 @@ class FrozenTables:
     def product_categories(self) -> DataFrame:
         return self.products
 
+    def by_name(self) -> dict[str, DataFrame]:
+        return {
+            "customers": self.customers,
+            "sellers": self.sellers,
+            "products": self.products,
+            "orders": self.orders,
+            "order_items": self.lines,
+        }
 
-def load_published(spark: SparkSession, folder: str) -> FrozenTables:
-    """The five clean tables that ``clean_and_load`` wrote to ``folder``; nothing is cleaned again."""
+
+def publish_tables(tables: dict[str, DataFrame], target: str) -> None:
+    """Write the five clean tables to a new folder under ``target``, then switch readers to it.
+
+    The switch adds one small file, so readers see either all old or all new
+    tables.  Earlier folders stay, for readers that are still at work.
+    """
+    base, version = target.rstrip("/"), f"tables-{uuid.uuid4().hex}"
+    for name, df in tables.items():
+        path = f"{base}/{version}/{name}"
+        if name == "orders":
+            write_clustered(df, path, ["customer_id"], ["customer_id", "order_purchase_timestamp"])
+        elif name == "order_items":
+            write_clustered(df, path, ["order_id"], ["order_id", "product_id", "seller_id"])
+        else:
+            write_table(df, path)
+    switch = tables["orders"].sparkSession.createDataFrame([(time.time_ns(), version)], "published_at long, folder string")
+    switch.coalesce(1).write.mode("append").parquet(f"{base}/published")
+
+
+def load_published(spark: SparkSession, target: str) -> FrozenTables:
+    """The five clean tables last published to ``target``; nothing is cleaned again."""
+    base = target.rstrip("/")
+    version = spark.read.parquet(f"{base}/published").agg(F.max_by("folder", "published_at")).first()[0]
     tables = ("customers", "sellers", "products", "orders", "order_items")
-    return FrozenTables(*(spark.read.parquet(f"{folder.rstrip('/')}/{name}") for name in tables))
+    return FrozenTables(*(spark.read.parquet(f"{base}/{version}/{name}") for name in tables))
 
 
 # Load ----------------------------------------------------------------------------------
 
 
 def clean_and_load(spark: SparkSession, raw: RawTables, target: str) -> DataFrame:
-    """Clean the five extracts, validate keys, then replace the five clean tables.
+    """Clean the five extracts, validate keys, then replace the five clean tables in one switch.
 
     Keys are checked before any of the five is written; every violation is
-    listed beside the target, in ``<target>_key_violations``, and one is enough to raise ``PublishBlocked`` and
-    leave the previous tables untouched.  ``cleaning_audit`` under the target
-    records the rows dropped per reason.  The lines
-    get dense ids (frozen by a checkpoint), so a rerun writes the same rows.
+    listed beside the target, in ``<target>_key_violations``, and one is enough
+    to raise ``PublishBlocked`` and leave the previous tables untouched.
+    ``cleaning_audit`` under the target records the rows dropped per reason.
+    The lines get dense ids (frozen by a checkpoint), so a rerun writes the same
+    rows.  Read the tables with ``load_published``.
     Returns (table_name, raw_rows, clean_rows).
     """
     t = clean_all(raw)
@@ -100,19 +132,10 @@ def clean_and_load(spark: SparkSession, raw: RawTables, target: str) -> DataFram
         "order_items": items,
     }
     write_table(cleaning_audit(raw, frozen), f"{base}/cleaning_audit")
+    publish_tables(clean, base)
+    written = load_published(spark, base).by_name()
     raw_by_name = raw.by_name()
-    counts = []
-    for name, df in clean.items():
-        path = f"{target.rstrip('/')}/{name}"
-        if name == "orders":
-            write_clustered(df, path, ["customer_id"], ["customer_id", "order_purchase_timestamp"])
-        elif name == "order_items":
-            write_clustered(df, path, ["order_id"], ["order_id", "product_id", "seller_id"])
-        else:
-            write_table(df, path)
-        written = spark.read.parquet(path).count()
-        read = raw_by_name[RAW_OF_CLEAN[name]].count()
-        counts.append((name, read, written))
+    counts = [(name, raw_by_name[RAW_OF_CLEAN[name]].count(), written[name].count()) for name in clean]
     return spark.createDataFrame(counts, "table_name string, raw_rows bigint, clean_rows bigint")
 
 
@@ -120,6 +143,31 @@ def run_clean_and_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return clean_and_load(spark, load_raw(spark, source_dir), output_root(spark, "clean_tables"))
 
 
+# Sales mart ----------------------------------------------------------------------------
+
+
+def _one_row_each(df: DataFrame, key: str) -> DataFrame:
+    """One row per key (the smallest), so that a lookup never multiplies rows."""
+    rest = [c for c in df.columns if c != key]
+    return df.groupBy(key).agg(F.min(F.struct(*rest)).alias("row")).select(key, "row.*")
+
+
+def sales_mart(published: FrozenTables, target: str) -> DataFrame:
+    """Write one wide table with a row per published order line and all its attributes; read it back.
+
+    Lines of unknown sellers stay, with null seller columns.
+    """
+    wide = (
+        published.order_items.join(_one_row_each(published.orders, "order_id"), "order_id", "left")
+        .join(_one_row_each(published.customers, "customer_id"), "customer_id", "left")
+        .join(_one_row_each(published.products, "product_id"), "product_id", "left")
+        .join(_one_row_each(published.sellers, "seller_id"), "seller_id", "left")
+    )
+    columns = [c for df in (published.order_items, published.orders, published.customers, published.products, published.sellers) for c in df.columns]
+    write_table(wide.select(*dict.fromkeys(columns)), target)
+    return wide.sparkSession.read.parquet(target)
+
+
 # Layouts -------------------------------------------------------------------------------
 
 
@@ -167,6 +215,7 @@ def export_kpis(k: KpiSet, target: str) -> DataFrame:
     The fact is persisted while the reports are written, so it is computed
     once for all of them.
     """
+    spark = k.fact.sparkSession
     k.persist()
     try:
         monthly = k.monthly.persist()
@@ -177,7 +226,10 @@ def export_kpis(k: KpiSet, target: str) -> DataFrame:
         export_csv(summary.orderBy("position").drop("position"), f"{target}/kpi_summary")
         for row in recent_trend(monthly).collect():
             log.info("recent month %s revenue %s growth %s", row["month"], row["revenue"], row["mom_growth_pct"])
-        return summary.orderBy("position")
+        metrics = spark.createDataFrame(summary.orderBy("position").collect(), summary.schema)
+        for report in (monthly, summary):
+            report.unpersist()
+        return metrics
     finally:
         k.unpersist()
 
@@ -214,6 +266,8 @@ def kpi_refresh(k: KpiSet, target: str) -> DataFrame:
             "months",
         )
         row = result.first()
+        for report in (monthly, summary, category, region):
+            report.unpersist()
         log.info(
             "KPI refresh done in %.1fs; latest month %s, revenue %s",
             time.time() - started,

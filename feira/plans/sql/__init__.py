@@ -337,6 +337,54 @@ QUERIES: dict[str, str] = {
                {rdiv(cents("sum(order_value)"), "count(*) * 100", 2)} AS avg_order_value,
                min(order_purchase_timestamp) AS first_order, max(order_purchase_timestamp) AS last_order
         FROM order_fact GROUP BY 1""",
+    "seller_monthly_late_rate": f"""
+        SELECT seller_id, month, count(*)::BIGINT AS timed_orders, count(*) FILTER (WHERE late)::BIGINT AS late_orders,
+               {rdiv("count(*) FILTER (WHERE late) * 100", "count(*)", 1)} AS late_rate_pct
+        FROM (SELECT DISTINCT i.seller_id, o.order_id, date_trunc('month', o.order_purchase_timestamp)::DATE AS month,
+                     coalesce(o.order_delivered_customer_date > o.order_estimated_delivery_date, false) AS late
+              FROM clean_order_items i JOIN delivered o USING (order_id)
+              WHERE o.order_delivered_customer_date IS NOT NULL AND o.order_purchase_timestamp IS NOT NULL)
+        GROUP BY 1, 2""",
+    "basket_size_by_month": f"""
+        SELECT month, count(*)::BIGINT AS orders, {rdiv("sum(lines)", "count(*)", 2)} AS avg_lines, {rdiv("sum(sellers)", "count(*)", 2)} AS avg_sellers
+        FROM (SELECT o.order_id, date_trunc('month', any_value(o.order_purchase_timestamp))::DATE AS month,
+                     count(*) AS lines, count(DISTINCT i.seller_id) AS sellers
+              FROM clean_order_items i JOIN delivered o USING (order_id) WHERE o.order_purchase_timestamp IS NOT NULL GROUP BY 1)
+        GROUP BY 1""",
+    "product_category_drift": f"""
+        SELECT p.product_id, any_value(c.product_category_name) AS kept_category, list_sort(list(DISTINCT p.category)) AS categories
+        FROM (SELECT product_id, coalesce((SELECT name FROM canon WHERE replace(name, '_', '') = replace(n, '_', '')), n) AS category
+              FROM (SELECT product_id, {_norm_cat} AS n FROM products_raw)) p
+        JOIN clean_products c USING (product_id)
+        GROUP BY 1 HAVING count(DISTINCT p.category) > 1""",
+    "kpi_history": f"""
+        SELECT month, sum(n)::BIGINT AS total_orders, count(*)::BIGINT AS total_customers,
+               count(*) FILTER (WHERE n > 1)::BIGINT AS repeat_customers,
+               {rdiv("count(*) FILTER (WHERE n > 1) * 100", "count(*)", 1)} AS repeat_rate_pct,
+               count(*) FILTER (WHERE first_order <= cutoff)::BIGINT AS eligible,
+               count(*) FILTER (WHERE first_order <= cutoff AND last_order < cutoff)::BIGINT AS churned,
+               {rdiv("count(*) FILTER (WHERE first_order <= cutoff AND last_order < cutoff) * 100", "count(*) FILTER (WHERE first_order <= cutoff)", 1)} AS churn_rate_pct
+        FROM (SELECT m.month, f.customer_unique_id, count(*) AS n, any_value(m.cutoff) AS cutoff,
+                     min(f.order_purchase_timestamp) AS first_order, max(f.order_purchase_timestamp) AS last_order
+              FROM (SELECT month, max(order_purchase_timestamp) - INTERVAL 90 DAY AS cutoff
+                    FROM order_fact WHERE month IS NOT NULL GROUP BY 1) m
+              JOIN order_fact f ON f.month <= m.month GROUP BY 1, 2)
+        GROUP BY 1""",
+    "co_purchased_products": """
+        SELECT a.product_id AS product_a, b.product_id AS product_b, count(DISTINCT a.order_id)::BIGINT AS orders_together,
+               any_value(x.n)::BIGINT AS orders_a, any_value(y.n)::BIGINT AS orders_b,
+               count(DISTINCT a.order_id) * (SELECT count(DISTINCT order_id) FROM clean_order_items JOIN delivered USING (order_id))::DOUBLE
+                 / (any_value(x.n) * any_value(y.n)) AS lift
+        FROM clean_order_items a JOIN delivered USING (order_id) JOIN clean_order_items b ON a.order_id = b.order_id AND a.product_id < b.product_id
+        JOIN (SELECT product_id, count(DISTINCT order_id) AS n FROM clean_order_items JOIN delivered USING (order_id) GROUP BY 1) x ON x.product_id = a.product_id
+        JOIN (SELECT product_id, count(DISTINCT order_id) AS n FROM clean_order_items JOIN delivered USING (order_id) GROUP BY 1) y ON y.product_id = b.product_id
+        GROUP BY 1, 2""",
+    "delivery_promise_curve": f"""
+        SELECT customer_state, promise_days, n::BIGINT AS orders,
+               {rdiv("sum(n) OVER (PARTITION BY customer_state ORDER BY promise_days) * 100", "sum(n) OVER (PARTITION BY customer_state)", 1)} AS kept_pct
+        FROM (SELECT c.customer_state, ceil(epoch(o.order_delivered_customer_date - o.order_purchase_timestamp) / 86400)::BIGINT AS promise_days, count(*) AS n
+              FROM delivered o JOIN clean_customers c USING (customer_id)
+              WHERE o.order_delivered_customer_date IS NOT NULL AND o.order_purchase_timestamp IS NOT NULL GROUP BY 1, 2)""",
     "item_surrogate_ids": """
         SELECT row_number() OVER (ORDER BY order_id, order_item_id, product_id, seller_id, price, freight_value)::BIGINT AS id, *
         FROM clean_order_items""",

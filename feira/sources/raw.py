@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import csv
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feira.schemas import RAW_SCHEMAS
 
@@ -72,6 +75,29 @@ def null_missing_tokens(c: Column, tokens: tuple[str, ...] = MISSING_TOKENS) ->
     return F.when(~c.isin(*tokens), c)
 
 
+CSV_OPTIONS = {
+    "header": True,
+    "quote": '"',
+    "escape": '"',
+    "multiLine": True,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "nullValue": "",
+    "emptyValue": "",
+}
+
+
+def _files_by_header(spark: SparkSession, path: str | list[str]) -> dict[tuple[str, ...], list[str]]:
+    """The column names that the files start with, and the files of each."""
+    text = spark.read.text(path)
+    lines = text.select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("at"))
+    first = lines.where("at = 0").withColumn("line", F.monotonically_increasing_id()).groupBy("file").agg(F.min_by("value", "line").alias("header"))
+    found = first.groupBy("header").agg(F.collect_list("file").alias("files")).collect()
+    if sum(len(row["files"]) for row in found) < len(text.inputFiles()):
+        raise ValueError(f"{path}: a file is empty and has no header")
+    return {tuple(next(csv.reader([row["header"].removeprefix("\ufeff")]))): row["files"] for row in found}
+
+
 def read_raw_csv(
     spark: SparkSession,
     path: str | list[str],
@@ -80,30 +106,29 @@ def read_raw_csv(
 ) -> DataFrame:
     """Read header CSV extracts of one raw table with its declared schema.
 
-    Columns are matched by header name, in any order; a missing one is an error.
-    Fields may be quoted, with quotes doubled and line breaks allowed inside;
-    spaces are kept.  A file with such fields can't be split, so deliver large
-    extracts as many files.  The missing-value tokens (``MISSING_TOKENS``) become null, as does
-    an empty field.  With ``with_position`` the file path and the byte offset
-    of the file split plus a per-split counter give each row an ordering key.
+    Columns are matched by header name, in an order that may differ between
+    files; a file without one of them is an error.  The headers take a pass of
+    their own over the text.  Fields may be quoted, with quotes doubled and line
+    breaks allowed inside; spaces are kept.  A file with such fields can't be
+    split, so deliver large extracts as many files.  The missing-value tokens
+    (``MISSING_TOKENS``) become null, as does an empty field.  With
+    ``with_position`` the file path and the byte offset of the file split plus a
+    per-split counter give each row an ordering key.
     """
     schema = RAW_SCHEMAS[table]
-    found = (
-        spark.read.option("header", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("multiLine", True)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("nullValue", "")
-        .option("emptyValue", "")
-        .csv(path)
-    )
-    missing = [f.name for f in schema.fields if f.name not in found.columns]
-    if missing:
-        raise ValueError(f"{table}: the extract has no column {', '.join(missing)}")
-    keep = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
-    df = found.select(*keep, *([F.col("_metadata")] if with_position else []))
+    by_header = _files_by_header(spark, path)
+    parts = []
+    for header, files in by_header.items():
+        missing = [f.name for f in schema.fields if f.name not in header]
+        if missing:
+            raise ValueError(f"{table}: {files[0]} has no column {', '.join(missing)}")
+        names = T.StructType([T.StructField(name, T.StringType()) for name in header])
+        part = spark.read.options(**CSV_OPTIONS).schema(names).csv(path)
+        if len(by_header) > 1:
+            part = part.where(F.col("_metadata.file_path").isin(files))
+        keep = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
+        parts.append(part.select(*keep, *([F.col("_metadata")] if with_position else [])))
+    df = reduce(DataFrame.unionByName, parts)
     text_cols = [f.name for f in schema.fields if f.dataType.typeName() == "string"]
     df = df.withColumns({c: null_missing_tokens(F.col(c)) for c in text_cols})
     if with_position:

@@ -16,6 +16,7 @@ from feira.plans.jobs import (
     clean_and_load,
     clustered_orders_layout,
     export_kpis,
+    load_published,
     read_raw_extracts,
     write_raw_csv,
 )
@@ -29,13 +30,13 @@ from rawdata import write_raw_folder
 def test_load_publishes_checked_tables_and_reruns_identically(spark, small_dir, scratch):
     target = os.path.join(scratch, "clean")
     first = {r["table_name"]: (r["raw_rows"], r["clean_rows"]) for r in clean_and_load(spark, load_raw(spark, small_dir), target).collect()}
-    items = spark.read.parquet(f"{target}/order_items").collect()
+    items = load_published(spark, target).order_items.collect()
     ids = sorted(r["id"] for r in items)
     assert ids == list(range(1, len(ids) + 1))
     assert first["order_items"][1] == len(ids)
     again = {r["table_name"]: (r["raw_rows"], r["clean_rows"]) for r in clean_and_load(spark, load_raw(spark, small_dir), target).collect()}
     assert first == again
-    assert sorted(spark.read.parquet(f"{target}/order_items").collect()) == sorted(items)
+    assert sorted(load_published(spark, target).order_items.collect()) == sorted(items)
 
 
 def test_load_refuses_on_key_violation(spark, scratch):

@@ -6,6 +6,7 @@ import os
 import pytest
 
 from feira.functions.formats import day_first_time, iso_time
+from feira.operators.profiling import column_profile
 from feira.plans import analytics, incremental, jobs, kpis
 from feira.plans.load import load_clean, load_raw
 from feira.sources.raw import read_raw_csv
@@ -34,10 +35,31 @@ def test_csv_columns_are_matched_by_name(spark, scratch):
         file.write('seller_state,seller_id,seller_city\nSP,s1,"Two\nlines"\nNA,s2,x\n')
     found = {r.seller_id: (r.seller_city, r.seller_state) for r in read_raw_csv(spark, f"{scratch}/s.csv", "sellers_raw").collect()}
     assert found == {"s1": ("Two\nlines", "SP"), "s2": ("x", None)}
+    with open(f"{scratch}/more.csv", "w") as file:
+        file.write("seller_id,seller_city,seller_state\ns3,Olinda,PE\n")
+    both = read_raw_csv(spark, [f"{scratch}/s.csv", f"{scratch}/more.csv"], "sellers_raw")
+    assert {r.seller_id: r.seller_state for r in both.collect()} == {"s1": "SP", "s2": None, "s3": "PE"}
+    profile = {r.column_name: tuple(r)[2:] for r in column_profile({"sellers_raw": both}).collect()}
+    assert profile == {"seller_id": (3, 0, 3, 2), "seller_city": (3, 0, 3, 9), "seller_state": (3, 1, 2, 2)}
     with open(f"{scratch}/t.csv", "w") as file:
         file.write("seller_id,seller_city\ns1,x\n")
     with pytest.raises(ValueError, match="seller_state"):
-        read_raw_csv(spark, f"{scratch}/t.csv", "sellers_raw")
+        read_raw_csv(spark, [f"{scratch}/s.csv", f"{scratch}/t.csv"], "sellers_raw")
+
+
+def test_profile_of_an_empty_table(spark):
+    rows = column_profile({"t": spark.createDataFrame([], "a string, b long")}).collect()
+    assert sorted(map(tuple, rows)) == [("t", "a", 0, 0, 0, None), ("t", "b", 0, 0, 0, None)]
+
+
+def test_sales_mart_has_every_published_line_once(spark, small_dir, scratch):
+    jobs.clean_and_load(spark, load_raw(spark, small_dir), f"{scratch}/clean")
+    published = jobs.load_published(spark, f"{scratch}/clean")
+    mart = jobs.sales_mart(published, f"{scratch}/mart")
+    lines = published.order_items
+    assert len(mart.columns) == len(set(mart.columns)) == 22
+    assert sorted(mart.select(lines.columns).collect()) == sorted(lines.collect())
+    assert mart.where("customer_unique_id IS NULL OR product_category_name IS NULL OR order_status IS NULL").count() == 0
 
 
 def test_time_text_ignores_the_session_time_zone(spark):
