@@ -6,13 +6,14 @@ refuses to write when any returns a row.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feira.functions.parse import parse_mixed_timestamp, parse_number, parse_price, to_nullable_int
-from feira.operators.cleaning import ITEM_COLUMNS, CleanTables, flag_items
+from feira.functions.parse import parse_number, to_nullable_int
+from feira.operators.cleaning import ITEM_COLUMNS, CleanTables, flag_items, parse_items, parse_order_times
 from feira.operators.dedupe import dedupe_exact
 from feira.operators.surrogate import with_dense_ids
 from feira.schemas import TIME_COLUMNS
@@ -76,25 +77,19 @@ def foreign_key_violations(t: CleanTables) -> DataFrame:
 def cleaning_audit(raw: RawTables, t: CleanTables) -> DataFrame:
     """Rows before and after cleaning per table, plus line drops by reason (13 rows).
 
-    All counts of one table come from one aggregation, so each raw table is
-    scanned once per count family rather than once per number.
+    The lines that stay and those dropped for each reason come from one aggregation.
     """
 
-    def counts(table: str, raw_df: DataFrame, clean_df: DataFrame) -> list[DataFrame]:
-        return [
-            raw_df.agg(F.count("*").alias("rows")).select(F.lit(table).alias("table_name"), F.lit("raw").alias("step"), "rows"),
-            clean_df.agg(F.count("*").alias("rows")).select(F.lit(table).alias("table_name"), F.lit("clean").alias("step"), "rows"),
-        ]
-
-    parts = []
-    parts += counts("customers", raw.customers, t.customers)
-    parts += counts("sellers", raw.sellers, t.sellers)
-    parts += counts("products", raw.products, t.product_categories)
-    parts += counts("orders", raw.orders, t.orders)
-    parts += counts("order_items", raw.order_items, t.lines)
+    def rows(table: str, step: str, df: DataFrame) -> DataFrame:
+        return df.agg(F.count("*").alias("rows")).select(F.lit(table).alias("table_name"), F.lit(step).alias("step"), "rows")
+
+    clean = {"customers": t.customers, "sellers": t.sellers, "products": t.product_categories, "orders": t.orders}
+    parts = [rows(name, "clean", df) for name, df in clean.items()]
+    parts += [rows(name.removesuffix("_raw"), "raw", df) for name, df in raw.by_name().items()]
     flagged = flag_items(raw.order_items, t.product_categories, t.orders)
     valid = ~F.col("invalid_price")
     drops = flagged.agg(
+        F.count_if(valid & ~F.col("unknown_product") & ~F.col("unknown_order")).alias("clean"),
         F.count_if("invalid_price").alias("invalid_price"),
         F.count_if(valid & F.col("unknown_product")).alias("unknown_product"),
         F.count_if(valid & F.col("unknown_order")).alias("unknown_order"),
@@ -104,7 +99,7 @@ def cleaning_audit(raw: RawTables, t: CleanTables) -> DataFrame:
             F.array(
                 *[
                     F.struct(F.lit(s).alias("step"), F.col(s).alias("rows"))
-                    for s in ("invalid_price", "unknown_product", "unknown_order")
+                    for s in ("clean", "invalid_price", "unknown_product", "unknown_order")
                 ]
             )
         ),
@@ -129,27 +124,31 @@ def item_rejections(raw_items: DataFrame, products: DataFrame, orders: DataFrame
     )
 
 
-def _failures(df: DataFrame, table: str, column: str, parser) -> DataFrame:
-    c = F.col(column)
+def _with_raw(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Deduplicated rows with a copy of each column's text as ``raw_<column>``."""
+    return dedupe_exact(df).withColumns({f"raw_{c}": F.col(c) for c in columns})
+
+
+def _failures(parsed: DataFrame, table: str, columns: Sequence[str]) -> DataFrame:
+    """(table_name, column_name, raw_value, rows) for texts that were read as null."""
+    cells = [
+        F.struct(F.lit(c).alias("column_name"), F.when(F.col(c).isNull(), F.col(f"raw_{c}")).alias("raw_value")) for c in columns
+    ]
     return (
-        df.where(c.isNotNull() & parser(column).isNull())
-        .groupBy(c.alias("raw_value"))
+        parsed.select(F.inline(F.array(*cells)))
+        .where(F.col("raw_value").isNotNull())
+        .groupBy(F.lit(table).alias("table_name"), "column_name", "raw_value")
         .agg(F.count("*").alias("rows"))
-        .select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "raw_value", "rows")
     )
 
 
 def parse_failures(raw: RawTables) -> DataFrame:
     """Raw texts whose reading gives null, counted per (table, column, text) after exact dedupe."""
-    customers = dedupe_exact(raw.customers)
-    products = dedupe_exact(raw.products)
-    orders = dedupe_exact(raw.orders)
-    items = dedupe_exact(raw.order_items)
+    zip_code, weight, amounts = "customer_zip_code_prefix", "product_weight_g", ["price", "freight_value"]
     parts = [
-        _failures(customers, "customers_raw", "customer_zip_code_prefix", to_nullable_int),
-        _failures(products, "products_raw", "product_weight_g", parse_number),
-        *[_failures(orders, "orders_raw", c, parse_mixed_timestamp) for c in TIME_COLUMNS],
-        _failures(items, "order_items_raw", "price", parse_price),
-        _failures(items, "order_items_raw", "freight_value", parse_number),
+        _failures(_with_raw(raw.customers, [zip_code]).withColumn(zip_code, to_nullable_int(zip_code)), "customers_raw", [zip_code]),
+        _failures(_with_raw(raw.products, [weight]).withColumn(weight, parse_number(weight)), "products_raw", [weight]),
+        _failures(parse_order_times(_with_raw(raw.orders, TIME_COLUMNS)), "orders_raw", TIME_COLUMNS),
+        _failures(parse_items(_with_raw(raw.order_items, amounts)), "order_items_raw", amounts),
     ]
     return reduce(DataFrame.unionByName, parts)

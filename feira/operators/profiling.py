@@ -133,20 +133,17 @@ def approx_quartiles(df: DataFrame, columns: list[str], accuracy: int = 10_000)
     Rank error is at most ``1 / accuracy`` of the count; the sketches merge
     map-side, so the column is never sorted.
     """
-    parts = []
-    for c in columns:
+    def figures(c: str):
         v = F.col(c).cast("double")
-        q = F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy)
-        parts.append(
-            df.agg(F.count(v).alias("n"), q.alias("q")).select(
-                F.lit(c).alias("column_name"),
-                "n",
-                F.col("q")[0].alias("p25"),
-                F.col("q")[1].alias("p50"),
-                F.col("q")[2].alias("p75"),
-            )
-        )
-    return reduce(DataFrame.unionByName, parts)
+        return F.struct(F.count(v).alias("n"), F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy).alias("q")).alias(c)
+
+    rows = F.array(
+        *[
+            F.struct(F.lit(c).alias("column_name"), F.col(f"{c}.n").alias("n"), *[F.col(f"{c}.q")[k].alias(p) for k, p in enumerate(("p25", "p50", "p75"))])
+            for c in columns
+        ]
+    )
+    return df.agg(*[figures(c) for c in columns]).select(F.inline(rows))
 
 
 def sample_values(df: DataFrame, column: str, n: int = 8, seed: int = 42, label: str | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ count is needed, so no aggregation multiplies rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feira.functions.numbers import money, pct, ratio
@@ -115,20 +115,20 @@ def seller_scorecard(items: DataFrame, orders: DataFrame, sellers: DataFrame) ->
 def cohort_retention(fact: DataFrame) -> DataFrame:
     """Active people per (first-purchase month cohort, months since cohort).
 
-    People are first reduced to their distinct active months; the cohort is
-    the minimum month per person, joined back on the person key.
+    Each person is reduced to the set of their active months, whose first one is
+    their cohort.  Everyone is active in month 0, so that cell is the cohort's size.
     """
-    active = fact.where(F.col("month").isNotNull()).select("customer_unique_id", "month").distinct()
-    cohorts = active.groupBy("customer_unique_id").agg(F.min("month").alias("cohort_month"))
-    sizes = cohorts.groupBy("cohort_month").agg(F.count("*").alias("cohort_size"))
-    since = F.months_between(F.col("month"), F.col("cohort_month")).cast("bigint")
-    per_cell = (
-        active.join(cohorts, "customer_unique_id")
-        .groupBy("cohort_month", since.alias("months_since"))
-        .agg(F.count("*").alias("active_people"))
+    people = (
+        fact.where(F.col("month").isNotNull())
+        .groupBy("customer_unique_id")
+        .agg(F.collect_set("month").alias("months"))
+        .select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
     )
+    since = F.months_between(F.col("month"), F.col("cohort_month")).cast("bigint")
+    per_cell = people.groupBy("cohort_month", since.alias("months_since")).agg(F.count("*").alias("active_people"))
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_people"))).over(Window.partitionBy("cohort_month"))
     return (
-        per_cell.join(sizes, "cohort_month")
+        per_cell.withColumn("cohort_size", size)
         .select(
             "cohort_month",
             "months_since",

@@ -184,18 +184,19 @@ def start_revenue(
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
         s = batch.sparkSession
-        per_order = batch.groupBy("period", "order_id").agg(F.sum("price").alias("revenue"))
+        per_order = batch.groupBy("period", "order_id").agg(F.sum("price").alias("revenue")).persist()
         # Delta folders are split by the month of the period (and the batch),
         # so a touched day or month reads only its month's folders.
         (
             per_order.withColumns({"bucket": F.trunc("period", "month"), "epoch": F.lit(epoch_id)})
-            .repartition("bucket")
+            .repartitionByRange("bucket", "order_id")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("bucket", "epoch")
             .parquet(deltas_path)
         )
         touched = [r["period"] for r in per_order.select("period").distinct().collect()]
+        per_order.unpersist()
         if not touched:
             return
         buckets = sorted({t.replace(day=1) for t in touched if t is not None})
