@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHUNK_CHARS = 1 << 16
 OVERLAP_CHARS = 1 << 10
-REMEMBERED = 300_000
+REMEMBERED = 1 << 16
 
 
 def _boundaries(pattern, text: str, start: int, stop: int) -> list[int]:

@@ -28,6 +28,8 @@ from feira.llm.labelled import held_out, training_sample
 THRESHOLD = 0.5
 MIN_EVIDENCE = 4
 MAX_TERMS = 20_000
+#: Word pairs of so many texts are held in memory together.
+TEXTS_AT_ONCE = 100
 #: Harmless phrases that contain a term which is abusive elsewhere.
 EXCEPTIONS = ("clown fish", "class clown", "trash can", "trash bin")
 #: Digits and signs read as letters.
@@ -123,8 +125,10 @@ def fit_toxicity(sample: DataFrame, exceptions: tuple[str, ...] = EXCEPTIONS) ->
 
     def contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            pairs = {p for t in batch["text"] for w in [fold(t).split()] for p in zip(w, [*w[1:], ""])}
-            yield pd.DataFrame(sorted(pairs), columns=["term", "next"], dtype=object)
+            for at in range(0, len(batch), TEXTS_AT_ONCE):
+                texts = batch["text"].iloc[at : at + TEXTS_AT_ONCE]
+                pairs = {p for t in texts for w in [fold(t).split()] for p in zip(w, [*w[1:], ""])}
+                yield pd.DataFrame(sorted(pairs), columns=["term", "next"], dtype=object)
 
     candidates = (
         sample.where("label = 1")
