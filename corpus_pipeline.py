@@ -48,10 +48,8 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every text, with a check that they decode to it."""
-    ranks = byte_bpe.read_ranks()
     texts = docs.select("doc_id", "lang", "source", "text")
-    decoded = byte_bpe.decode(byte_bpe.encode(texts, ranks), ranks)
-    return decoded.select(
+    return byte_bpe.encode_and_decode(texts, byte_bpe.read_ranks()).select(
         "doc_id",
         "lang",
         "source",

@@ -26,6 +26,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 CHUNK_CHARS = 1 << 16
 OVERLAP_CHARS = 1 << 10
 REMEMBERED = 1 << 16
+ROWS_AT_ONCE = 500
 
 
 def _boundaries(pattern, text: str, start: int, stop: int) -> list[int]:
@@ -133,12 +134,30 @@ def decode(docs: DataFrame, ranks: bytes, ids_col: str = "token_ids", into: str
     return docs.withColumn(into, F.pandas_udf(each, "binary")(F.col(ids_col)))
 
 
+def encode_and_decode(docs: DataFrame, ranks: bytes, text_col: str = "text") -> DataFrame:
+    """Add ``token_ids`` and ``decoded`` as :func:`encode` and :func:`decode` do, in one pass.
+
+    Two passes keep two Python workers per task, each with a batch of texts and
+    the tables; here one worker does both, and hands rows back a few at a time.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+
+    def each(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        codec = _codec(shared.value)
+        for texts in batches:
+            for at in range(0, len(texts), ROWS_AT_ONCE):
+                ids = [codec.encode(t) for t in texts.iloc[at : at + ROWS_AT_ONCE]]
+                yield pd.DataFrame({"token_ids": ids, "decoded": [codec.decode(i) for i in ids]}, dtype=object)
+
+    both = F.pandas_udf(each, "token_ids binary, decoded binary")(F.col(text_col))
+    free = "_" * (1 + max(map(len, docs.columns)))
+    return docs.withColumn(free, both).drop("token_ids", "decoded").select("*", f"{free}.*").drop(free)
+
+
 def run_byte_bpe(spark: SparkSession, folder: str) -> DataFrame:
     """Token count and digests of the ids and of the decoded bytes, per document."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    ranks = read_ranks()
-    encoded = encode(docs, ranks).select("doc_id", "token_ids")
-    return decode(encoded, ranks).select(
+    return encode_and_decode(docs, read_ranks()).select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),

@@ -27,8 +27,10 @@ def test_byte_bpe_equals_the_library_and_decodes_back(spark):
     own = tiktoken.Encoding("t", pat_str=byte_bpe.SPLIT, mergeable_ranks={t: k for k, t in enumerate(table) if t}, special_tokens={})
     docs = spark.createDataFrame([(k, t, "old") for k, t in enumerate(TEXTS)], "doc_id long, text string, decoded string")
     found = byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks).collect()
-    assert len(found) == len(TEXTS)
-    for row in found:
+    in_one_pass = byte_bpe.encode_and_decode(docs, ranks)
+    assert in_one_pass.columns == ["doc_id", "text", "token_ids", "decoded"]
+    assert len(found) == in_one_pass.count() == len(TEXTS)
+    for row in found + in_one_pass.collect():
         text = TEXTS[row.doc_id] or ""
         assert np.frombuffer(bytes(row.token_ids), "<u4").tolist() == own.encode_ordinary(text)
         assert bytes(row.decoded) == text.encode()
