@@ -66,6 +66,18 @@ def test_pseudonyms_keep_format_validity_and_links(spark):
     assert other[0] != found[0]
 
 
+def test_numbers_beside_a_card_do_not_keep_it_readable(spark):
+    # All values are made up for the test.
+    card, plain, address, date = "4111 1111 1111 1111", "4111111111111111", "137.187.58.226", "1984-02-29"
+    singles = [card, plain, address, date, "6759 6498 2643 8453 003"]
+    beside = ["{0} 123", "{0} 12/27", "{0}-12-27", "12 {0}", "123-{1}", "1234 {0} 1234", "{1} {2}", "{0} {3}", "{0} {0} {1}"]
+    beside += ["1700000000001 {2}", "{4}", "{4} 123", "no.{1}"]
+    found = [r.text for r in pseudonymise(docs_of(spark, singles + [b.format(*singles) for b in beside]), "k").orderBy("doc_id").collect()]
+    hidden = found[: len(singles)]
+    assert not set(singles) & set(hidden)
+    assert found[len(singles) :] == [b.format(*hidden) for b in beside]
+
+
 def test_pseudonyms_are_a_permutation(spark):
     addresses = [f"1.2.{a}.{b}" for a in range(10) for b in range(10)]
     found = {r.text for r in pseudonymise(docs_of(spark, addresses), "k").collect()}
