@@ -78,6 +78,25 @@ def test_numbers_beside_a_card_do_not_keep_it_readable(spark):
     assert found[len(singles) :] == [b.format(*hidden) for b in beside]
 
 
+def test_phone_numbers_in_other_forms_are_hidden(spark):
+    # All values are made up for the test.
+    national = ["(212) 555-0147", "212-555-0147", "212.555.0147", "1 212 555 0147", "+1 (212) 555-0147"]
+    abroad = ["+44 20 7946 0958", "+442079460958", "+33 1 23 45 67 89", "+49 (0)30/123456", "+351 21 123 4567"]
+    beside = ["+44 20 7946 0958 137.187.58.226", "+33 1 23 45 67 89 4111 1111 1111 1111", "137.187.58.226", "4111 1111 1111 1111"]
+    plain = ["2125550147", "112-555-0147", "300.250.100", "+12 345"]
+    texts = [*national, *abroad, *beside, *plain]
+    found = dict(zip(texts, (r.text for r in pseudonymise(docs_of(spark, texts), "k").orderBy("doc_id").collect())))
+    for before in texts[: -len(plain)]:
+        after = found[before]
+        assert after != before and [c for c in after if not c.isdigit()] == [c for c in before if not c.isdigit()]
+    assert len({"".join(filter(str.isdigit, found[t]))[-10:] for t in national}) == 1
+    assert found[abroad[0]].replace(" ", "") == found[abroad[1]]
+    assert [found[t].split()[0][:3] for t in abroad[2:4]] == ["+33", "+49"]
+    assert found[beside[0]] == f"{found[abroad[0]]} {found[beside[2]]}"
+    assert found[beside[1]] == f"{found[abroad[2]]} {found[beside[3]]}"
+    assert [found[t] for t in plain] == plain
+
+
 def test_pseudonyms_are_a_permutation(spark):
     addresses = [f"1.2.{a}.{b}" for a in range(10) for b in range(10)]
     found = {r.text for r in pseudonymise(docs_of(spark, addresses), "k").collect()}
