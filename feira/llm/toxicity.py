@@ -13,6 +13,7 @@ thousand times is one piece of evidence.
 
 from __future__ import annotations
 
+import re
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -34,8 +35,12 @@ TEXTS_AT_ONCE = 100
 EXCEPTIONS = ("clown fish", "class clown", "trash can", "trash bin")
 #: Digits and signs read as letters.
 SUBSTITUTES = dict(zip("013457@$", "oieastas"))
-#: Cyrillic and Greek letters that look like Latin ones.
-LOOKALIKES = dict(zip("аеорсухіјѕԁһαερουικντ", "aeopcyxijsdhaepouikvt"))
+#: Cyrillic and Greek letters that look like Latin ones, as small letters or as capitals.
+LOOKALIKES = dict(zip("аеорсухіјѕԁһвкмнтαερουικντβζημχ", "aeopcyxijsdhbkmhtaepouikvtbzhmx"))
+#: Greek capitals that look like other Latin letters than their small forms do.
+CAPITALS = str.maketrans("ΝΥ", "NY")
+#: A word with a Latin letter, or whose Greek letters are all capitals that look Latin.
+LATIN_LOOKING = re.compile(r"(?=.*[A-Za-z])|(?!.*(?![ΑΒΕΖΗΙΚΜΝΟΡΤΥΧ])[Ͱ-Ͽ])", re.S)
 
 
 class Fold(dict):
@@ -60,7 +65,10 @@ FOLD = Fold()
 
 def fold(text: str | None) -> str:
     """Folded text, with one space before and after every word."""
-    return " " + " ".join((text or "").translate(FOLD).split()) + " "
+    text = text or ""
+    if "Ν" in text or "Υ" in text:
+        text = re.sub(r"\w+", lambda m: m[0].translate(CAPITALS) if LATIN_LOOKING.match(m[0]) else m[0], text)
+    return " " + " ".join(text.translate(FOLD).split()) + " "
 
 
 @dataclass

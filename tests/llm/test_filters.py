@@ -111,6 +111,13 @@ def test_folding_and_exception_phrases():
     assert ToxicityModel({}).score(None) == ToxicityModel({}).score("") < 0.5
 
 
+def test_capitals_that_look_latin_are_folded():
+    assert fold("ВНКМТ АЕОРСУХ") == " bhkmt aeopcyx "
+    assert fold("ΑΒΕΖΗΙΚΜΝΟΡΤΥΧ cloWΝ") == " abezhikmnoptyx clown "
+    # Words of another script fold alike in capitals and small letters.
+    assert fold("МОСКВА ΣΥΝΟΛΟ") == fold("москва συνολο")
+
+
 def test_toxicity_learns_words_not_copied_passages(spark):
     copied = "some unusual passage copied often"
     rows = [(f"you are a blarg n{k} really n{k + 1} {copied}", 1) for k in range(40)]
