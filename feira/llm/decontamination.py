@@ -7,8 +7,10 @@ corpus.  Documents meet windows on that word only.  Its place in the window
 says where the occurrence would start; it must lie within the document's length
 and is then compared word by word.
 
-Everything runs as Spark expressions.  The windows are broadcast in slices of a
-fixed number of rows, so a benchmark of any size fits in memory.
+Everything runs as Spark expressions, in two passes over the texts: one counts the
+benchmark's words, one matches.  Windows are broadcast without the items that
+hold them, in slices of a fixed number of rows, so a benchmark of any size fits
+in memory; each further slice costs one more pass.
 """
 
 from __future__ import annotations
@@ -21,14 +23,22 @@ from pyspark.sql import functions as F
 from feira.session import freeze
 
 WINDOW_WORDS = 10
-WINDOWS_PER_SLICE = 100_000
-#: A word is a run of ASCII letters and digits and of any other non-ASCII characters.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+WINDOWS_PER_SLICE = 250_000
+#: Between words stand ASCII characters other than letters and digits.
+BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def _words(text: str) -> Column:
-    """Words as written; only comparisons ignore the case of A-Z."""
-    return F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(WORD), F.lit(0))
+    """An empty entry, then the words as written; another empty one may end the list.
+
+    Only comparisons ignore the case of A-Z.  Splitting costs a fraction of
+    collecting matches, and the first entry gives every text at least one.
+    """
+    return F.split(F.concat(F.lit(" "), F.coalesce(F.col(text), F.lit(""))), BETWEEN_WORDS)
+
+
+def _count(words: str) -> Column:
+    return F.size(words) - 1 - (F.element_at(words, -1) == "").cast("int") * (F.size(words) > 1).cast("int")
 
 
 def _plain(word: Column) -> Column:
@@ -36,27 +46,51 @@ def _plain(word: Column) -> Column:
 
 
 def benchmark_windows(items: DataFrame, id_col: str, text_col: str, size: int) -> DataFrame:
-    """Return (window, items): each distinct window, space-joined, and the ids of the items that hold it."""
+    """Return (window, item): every distinct window of each item, its words joined by spaces."""
     words = items.select(F.col(id_col).cast("string").alias("item"), _words(text_col).alias("words"))
+    words = words.select("item", F.slice("words", F.lit(2), _count("words")).alias("words")).where(F.size("words") > 0)
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - size + 1, F.lit(1)))
-    windows = words.where(F.size("words") > 0).select("item", "words", F.explode(starts).alias("start"))
-    return windows.groupBy(_plain(F.array_join(F.slice("words", F.col("start"), size), " ")).alias("window")).agg(
-        F.collect_set("item").alias("items")
-    )
+    windows = words.select("item", "words", F.explode(starts).alias("start"))
+    return windows.select(_plain(F.array_join(F.slice("words", F.col("start"), size), " ")).alias("window"), "item").distinct()
 
 
 def _with_rarest(docs: DataFrame, windows: DataFrame, text_col: str) -> DataFrame:
-    """Add each window's length, rarest word in the corpus and its place; drop windows with a word it lacks."""
+    """Return (window, length, key, place): each window's rarest word in the corpus, if the corpus has them all."""
     placed = windows.select("window", F.posexplode(F.split("window", " ")).alias("place", "word"))
-    placed = placed.withColumn("word", F.lower("word"))
-    seen = docs.select(F.explode(_words(text_col)).alias("word")).select(F.lower("word").alias("word"))
-    counts = seen.join(F.broadcast(placed.select("word").distinct()), "word").groupBy("word").agg(F.count("*").alias("n"))
+    placed = freeze(placed.withColumn("word", F.lower("word")))
+    wanted = freeze(placed.select("word").distinct())
+    seen = docs.select(F.explode_outer(_words(text_col)).alias("word")).select(F.lower("word").alias("word"))
+    if wanted.count() <= WINDOWS_PER_SLICE:
+        seen = seen.join(F.broadcast(wanted), "word")
+    counts = seen.groupBy("word").agg(F.count("*").alias("n"))
     rarest = placed.join(counts, "word", "left").groupBy("window").agg(
         F.count("*").cast("int").alias("length"),
         F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "place", "word")).alias("rarest"),
     )
-    return windows.join(rarest.where("rarest.n > 0"), "window").select(
-        "window", "items", "length", F.col("rarest.word").alias("key"), F.col("rarest.place").alias("place")
+    return rarest.where("rarest.n > 0").select(
+        "window", "length", F.col("rarest.word").alias("key"), F.col("rarest.place").alias("place")
+    )
+
+
+def _occurrences(docs: DataFrame, keyed: DataFrame) -> DataFrame:
+    """One row per document (``copy`` = 1) and one per window that occurs in it.
+
+    The text is split once for both.  Outer forms keep Spark from adding a filter
+    that would split it again.
+    """
+    words = docs.select("id", "mark", _words("text").alias("words"))
+    each = words.select("id", "mark", "words", _count("words").alias("n_words"), F.posexplode_outer("words").alias("at", "word"))
+    near = each.join(F.broadcast(keyed), F.lower("word") == F.col("key"), "left")
+    # Only functions that compile to code: the words are then passed by reference, not copied per row.
+    start = F.col("at") - 1 - F.col("place")
+    inside = (start >= 0) & (start + F.col("length") <= F.col("n_words"))
+    found = inside & (_plain(F.array_join(F.slice("words", F.greatest(start, F.lit(0)) + 2, F.col("length")), " ")) == F.col("window"))
+    return near.where((F.col("at") == 0) | found).select(
+        "id",
+        "mark",
+        "n_words",
+        (F.col("at") == 0).cast("int").alias("copy"),
+        F.when(F.col("at") > 0, F.struct(start.alias("start"), "length", "window")).alias("hit"),
     )
 
 
@@ -74,43 +108,36 @@ def find_benchmark_passages(
     ``n_hit`` counts the words inside any occurrence of a benchmark window and
     ``items`` lists, as text, the items that such windows belong to.  Null and
     empty texts have no words and no hits; null items and items without words
-    match nothing.  Rows that share both id and text get the same result.
+    match nothing.  Repeated rows all stay, with equal results.
     """
-    mark = F.xxhash64(F.col(text_col))
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), mark.alias("mark"))
-    windows = freeze(benchmark_windows(benchmark, item_id, item_text, size))
-    slices = max(1, -(-windows.count() // WINDOWS_PER_SLICE))
+    rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(F.col(text_col)).alias("mark"), F.col(text_col).alias("text"))
+    members = freeze(benchmark_windows(benchmark, item_id, item_text, size))
+    keyed = freeze(_with_rarest(rows, members.select("window").distinct(), "text"))
+    slices = max(1, -(-keyed.count() // WINDOWS_PER_SLICE))
     part = F.pmod(F.xxhash64("window"), F.lit(slices))
-    words = rows.select("id", "mark", _words("text").alias("words"))
-    exploded = words.select("id", "mark", "words", F.posexplode("words").alias("at", "word"))
-    found = None
-    for number in range(slices):
-        keyed = freeze(_with_rarest(rows, windows.where(part == number), "text"))
-        start = F.col("at") - F.col("place")
-        # Only functions that compile to code: the words are then passed by reference, not copied per row.
-        near = exploded.join(F.broadcast(keyed), F.lower("word") == F.col("key")).where(
-            (start >= 0)
-            & (start + F.col("length") <= F.size("words"))
-            & (_plain(F.array_join(F.slice("words", start + 1, F.col("length")), " ")) == F.col("window"))
-        )
-        hits = near.select("id", "mark", start.alias("start"), "length", "items")
-        found = hits if found is None else found.unionByName(hits)
-    spans = F.transform(
-        F.collect_set(F.struct("start", "length")),
-        lambda s: F.sequence(s["start"], s["start"] + s["length"] - 1),
+    found = _occurrences(rows, keyed.where(part == 0))
+    for number in range(1, slices):
+        found = found.unionByName(_occurrences(rows, keyed.where(part == number)).where("copy = 0"))
+    spans = F.transform("hits", lambda h: F.sequence(h["start"], h["start"] + h["length"] - 1))
+    per_text = found.groupBy("id", "mark").agg(
+        F.max("n_words").cast("long").alias("n_words"), F.sum("copy").cast("int").alias("copies"), F.collect_set("hit").alias("hits")
     )
-    per_row = found.groupBy(F.col("id").alias("hit_id"), F.col("mark").alias("hit_mark")).agg(
-        F.size(F.array_distinct(F.flatten(spans))).cast("long").alias("n_hit"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
-    )
-    counted = rows.select("id", "mark", F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long").alias("n_words"))
-    joined = counted.join(per_row, F.col("id").eqNullSafe(F.col("hit_id")) & F.col("mark").eqNullSafe(F.col("hit_mark")), "left")
-    return joined.select(
-        "id",
-        "n_words",
-        F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
-        F.coalesce("items", F.array().cast("array<string>")).alias("items"),
+    per_text = freeze(
+        per_text.select(
+            "id",
+            "mark",
+            "n_words",
+            "copies",
+            F.size(F.array_distinct(F.flatten(spans))).cast("long").alias("n_hit"),
+            F.array_distinct("hits.window").alias("windows"),
+        )
     )
+    keys = ["id", "mark", "n_words", "copies", "n_hit"]
+    named = per_text.where("n_hit > 0").select(*keys, F.explode("windows").alias("window")).join(members, "window")
+    listed = named.groupBy(*keys).agg(F.array_sort(F.collect_set("item")).alias("items"))
+    clean = per_text.where("n_hit = 0").select(*keys, F.array().cast("array<string>").alias("items"))
+    both = clean.unionByName(listed)
+    return both.select("id", "n_words", "n_hit", "items", F.explode(F.array_repeat(F.lit(0), F.col("copies"))).alias("copy")).drop("copy")
 
 
 def run_decontamination(spark: SparkSession, folder: str) -> DataFrame:
