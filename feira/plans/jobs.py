@@ -9,8 +9,6 @@ from __future__ import annotations
 
 import logging
 import time
-import uuid
-from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +21,7 @@ from feira.operators.integrity import cleaning_audit, foreign_key_violations, it
 from feira.operators import noise
 from feira.plans.kpis import KpiSet, recent_trend
 from feira.plans.load import load_raw
+from feira.plans.publishing import FrozenTables, load_published, publish_tables
 from feira.plans.questions import month_of
 from feira.plans.reports import bundle_json, report_bundle
 from feira.schemas import RAW_OF_CLEAN
@@ -37,61 +36,6 @@ class PublishBlocked(RuntimeError):
     """Raised when key checks fail; nothing has been written."""
 
 
-@dataclass(frozen=True)
-class FrozenTables:
-    """Materialized clean tables, shaped like ``CleanTables`` for checks and reports."""
-
-    customers: DataFrame
-    sellers: DataFrame
-    products: DataFrame
-    orders: DataFrame
-    lines: DataFrame
-
-    @property
-    def order_items(self) -> DataFrame:
-        return self.lines
-
-    @property
-    def product_categories(self) -> DataFrame:
-        return self.products
-
-    def by_name(self) -> dict[str, DataFrame]:
-        return {
-            "customers": self.customers,
-            "sellers": self.sellers,
-            "products": self.products,
-            "orders": self.orders,
-            "order_items": self.lines,
-        }
-
-
-def publish_tables(tables: dict[str, DataFrame], target: str) -> None:
-    """Write the five clean tables to a new folder under ``target``, then switch readers to it.
-
-    The switch adds one small file, so readers see either all old or all new
-    tables.  Earlier folders stay, for readers that are still at work.
-    """
-    base, version = target.rstrip("/"), f"tables-{uuid.uuid4().hex}"
-    for name, df in tables.items():
-        path = f"{base}/{version}/{name}"
-        if name == "orders":
-            write_clustered(df, path, ["customer_id"], ["customer_id", "order_purchase_timestamp"])
-        elif name == "order_items":
-            write_clustered(df, path, ["order_id"], ["order_id", "product_id", "seller_id"])
-        else:
-            write_table(df, path)
-    switch = tables["orders"].sparkSession.createDataFrame([(time.time_ns(), version)], "published_at long, folder string")
-    switch.coalesce(1).write.mode("append").parquet(f"{base}/published")
-
-
-def load_published(spark: SparkSession, target: str) -> FrozenTables:
-    """The five clean tables last published to ``target``; nothing is cleaned again."""
-    base = target.rstrip("/")
-    version = spark.read.parquet(f"{base}/published").agg(F.max_by("folder", "published_at")).first()[0]
-    tables = ("customers", "sellers", "products", "orders", "order_items")
-    return FrozenTables(*(spark.read.parquet(f"{base}/{version}/{name}") for name in tables))
-
-
 # Load ----------------------------------------------------------------------------------
 
 

@@ -1,17 +1,20 @@
 """Published tables, reports read back, CSV intake and an interrupted merge, on small made-up rows."""
 
 import datetime as dt
-import os
 
 import pytest
 
 from feira.functions.formats import day_first_time, iso_time
 from feira.operators.profiling import column_profile
-from feira.plans import analytics, incremental, jobs, kpis
+from feira.plans import analytics, incremental, jobs, kpis, publishing, questions
 from feira.plans.load import load_clean, load_raw
+from feira.plans.sql import published
+from feira.sources import versions
 from feira.sources.raw import read_raw_csv
 from feira.sources.sinks import export_csv
 
+from compare import assert_same_rows
+
 
 def test_reports_from_published_tables_equal_those_from_raw(spark, small_dir, scratch):
     jobs.clean_and_load(spark, load_raw(spark, small_dir), scratch)
@@ -24,6 +27,44 @@ def test_reports_from_published_tables_equal_those_from_raw(spark, small_dir, sc
     assert spark.read.parquet(f"{scratch}_key_violations/primary").count() == 0
 
 
+def test_sql_text_answers_the_questions_as_the_functions_do(spark, small_dir, scratch):
+    clean = load_clean(spark, small_dir)
+    publishing.publish_tables(clean.by_name(), scratch)
+    session = publishing.sql_session(spark, scratch)
+    for name, text in published.QUESTIONS.items():
+        expected = getattr(questions, f"run_{name}")(spark, small_dir)
+        got = session.sql(text)
+        assert got.columns == expected.columns
+        assert_same_rows(got.collect(), expected.collect(), ordered=True)
+    assert published.answers(session).where("row_key IS NULL AND question = 'customer_retention'").count() == 3
+
+
+def test_all_sql_names_switch_to_a_new_load_together(spark, small_dir, scratch):
+    tables = load_clean(spark, small_dir).by_name()
+    publishing.publish_tables(tables, scratch)
+    old = publishing.sql_session(spark, scratch)
+    before = {name: old.table(name).count() for name in tables}
+    publishing.publish_tables({name: table.limit(1) for name, table in tables.items()}, scratch)
+    assert {name: old.table(name).count() for name in tables} == before
+    new = publishing.sql_session(spark, scratch)
+    assert {name: new.table(name).count() for name in tables} == dict.fromkeys(tables, 1)
+
+
+def test_only_own_loads_replaced_long_ago_are_removed(spark, small_dir, scratch):
+    tables = {name: table.limit(2) for name, table in load_clean(spark, small_dir).by_name().items()}
+    publishing.publish_tables(tables, scratch, dt.datetime(2025, 1, 1))  # by another run
+    publisher = publishing.Publisher(spark, scratch)
+    for day in (2, 10, 12):
+        publisher.publish(tables, dt.datetime(2025, 1, day))
+    now = dt.datetime(2025, 1, 17)
+    assert [r.version for r in publishing.outdated_versions(spark, scratch, now=now).collect()] == [1, 2]
+    assert publisher.remove_old_versions(now=now) == [2]
+    assert publisher.remove_old_versions(now=now) == []
+    assert publisher.remove_old_versions(now=dt.datetime(2035, 1, 1)) == [3]
+    found = {(r.version, r.removed, r.readable_rows) for r in publisher.readable_versions().collect()}
+    assert found == {(1, False, 2), (2, True, None), (3, True, None), (4, False, 2)}
+
+
 def test_csv_reports_are_sorted_by_value(spark, scratch):
     rows = spark.createDataFrame([("a", 9.5), ("b", 1000.0), ("c", 86.0)], "name string, revenue double")
     export_csv(rows, f"{scratch}/r", [rows.revenue.desc()])
@@ -72,22 +113,37 @@ def test_time_text_ignores_the_session_time_zone(spark):
     assert tuple(row) == ("2018-11-04 00:30:00", "04/11/2018 00:30")
 
 
-@pytest.mark.parametrize("fail_at", ["facts", "trend"])
-def test_an_interrupted_merge_is_completed_by_a_retry(spark, small_dir, scratch, monkeypatch, fail_at):
+def test_a_merge_that_fails_at_any_write_is_completed_by_a_retry(spark, small_dir, scratch, monkeypatch):
     raw, clean = load_raw(spark, small_dir), load_clean(spark, small_dir)
-    batch = (spark, raw.orders, raw.order_items, raw.customers, clean.product_categories, scratch)
-    read = incremental._read_or_empty
-
-    def broken(session, path, schema):
-        if os.path.basename(path) == fail_at:
-            raise OSError("made up for the test")
-        return read(session, path, schema)
-
-    monkeypatch.setattr(incremental, "_read_or_empty", broken)
-    with pytest.raises(OSError):
-        incremental.merge_batch(*batch)
-    monkeypatch.setattr(incremental, "_read_or_empty", read)
-    assert incremental.merge_batch(*batch).collect() == kpis.run_monthly_trend(spark, small_dir).collect()
+    early = raw.orders.where("order_id < '8'")
+    rest = (raw.customers, clean.product_categories, scratch)
+    before = incremental.merge_batch(spark, early, raw.order_items, *rest).collect()
+    write, record = incremental._write, versions.record
+
+    def failing_after(table):
+        def broken(rows, store, name, merge):
+            write(rows, store, name, merge)
+            if name == table:
+                raise OSError("made up for the test")
+
+        return broken
+
+    def no_switch(*args):
+        raise OSError("made up for the test")
+
+    for table in ("orders", "lines", "facts", "switch"):
+        monkeypatch.setattr(incremental, "_write", failing_after(table))
+        monkeypatch.setattr(versions, "record", no_switch)
+        with pytest.raises(OSError):
+            incremental.merge_batch(spark, raw.orders, raw.order_items, *rest)
+        assert incremental.stored_trend(spark, scratch).collect() == before
+    monkeypatch.setattr(incremental, "_write", write)
+    monkeypatch.setattr(versions, "record", record)
+    after = incremental.merge_batch(spark, raw.orders, raw.order_items, *rest).collect()
+    assert after == kpis.run_monthly_trend(spark, small_dir).collect() != before
+    merges = versions.folders(spark, f"{scratch}/merges")
+    assert incremental.merge_batch(spark, raw.orders, raw.order_items, *rest).collect() == after
+    assert versions.folders(spark, f"{scratch}/merges") == merges
 
 
 def test_baskets_late_rates_and_drifting_categories(spark):
