@@ -13,6 +13,7 @@ position q * (n - 1) of the sorted values), the same way at every size:
 from __future__ import annotations
 
 import math
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -50,11 +51,10 @@ def _values_at(counts: DataFrame, sizes: list[tuple[int, int]], ranks: set[int])
     }
 
 
-def exact_quantiles(df: DataFrame, column: str | Column, probs: list[float]) -> tuple[int, list[float | None]]:
-    """Count of non-null values and their exact interpolated quantiles.
+def _value_counts(df: DataFrame, column: str | Column) -> tuple[DataFrame, list[tuple[int, int]], int]:
+    """Range-partitioned value counts, (partition, rows) in value order, and the number of rows.
 
-    NaN counts as missing.  Returns ``(n, [quantile per prob])``; quantiles are
-    None when there is no value.
+    Nulls and NaN are left out.
     """
     c = F.col(column) if isinstance(column, str) else column
     values = df.select(c.cast("double").alias(_V)).where(F.col(_V).isNotNull() & ~F.isnan(_V))
@@ -62,7 +62,16 @@ def exact_quantiles(df: DataFrame, column: str | Column, probs: list[float]) ->
     # Frozen, because range bounds come from a sample and must not change between the passes.
     counts = freeze(ranged.withColumn("part", F.spark_partition_id()))
     sizes = [tuple(r) for r in counts.groupBy("part").agg(F.sum("c")).orderBy("part").collect()]
-    n = sum(size for _, size in sizes)
+    return counts, sizes, sum(size for _, size in sizes)
+
+
+def exact_quantiles(df: DataFrame, column: str | Column, probs: list[float]) -> tuple[int, list[float | None]]:
+    """Count of non-null values and their exact interpolated quantiles.
+
+    NaN counts as missing.  Returns ``(n, [quantile per prob])``; quantiles are
+    None when there is no value.
+    """
+    counts, sizes, n = _value_counts(df, column)
     if n == 0:
         return 0, [None for _ in probs]
     targets = _ranks(n, probs)
@@ -70,6 +79,19 @@ def exact_quantiles(df: DataFrame, column: str | Column, probs: list[float]) ->
     return n, [found[low] + (found[high] - found[low]) * weight for low, high, weight in targets]
 
 
+def values_at_shares(df: DataFrame, column: str | Column, shares: list[float]) -> list[float | None]:
+    """For each share above 0, the smallest value that at least this share of the values doesn't exceed.
+
+    These are values of the column itself, never means of two; None when there is none.
+    """
+    counts, sizes, n = _value_counts(df, column)
+    if n == 0:
+        return [None for _ in shares]
+    ranks = [math.ceil(Fraction(share).limit_denominator(10**6) * n) - 1 for share in shares]
+    found = _values_at(counts, sizes, set(ranks))
+    return [found[rank] for rank in ranks]
+
+
 def exact_median(df: DataFrame, column: str | Column) -> float | None:
     """Exact median (mean of the two middle values when the count is even)."""
     return exact_quantiles(df, column, [0.5])[1][0]

@@ -379,6 +379,39 @@ QUERIES: dict[str, str] = {
         JOIN (SELECT product_id, count(DISTINCT order_id) AS n FROM clean_order_items JOIN delivered USING (order_id) GROUP BY 1) x ON x.product_id = a.product_id
         JOIN (SELECT product_id, count(DISTINCT order_id) AS n FROM clean_order_items JOIN delivered USING (order_id) GROUP BY 1) y ON y.product_id = b.product_id
         GROUP BY 1, 2""",
+    "rfm_scores": """
+        SELECT customer_unique_id,
+               1 + 5 * (rank() OVER (ORDER BY last_order) - 1) // count(*) OVER () AS recency_score,
+               1 + 5 * (rank() OVER (ORDER BY n_orders) - 1) // count(*) OVER () AS frequency_score,
+               1 + 5 * (rank() OVER (ORDER BY revenue) - 1) // count(*) OVER () AS monetary_score
+        FROM (SELECT customer_unique_id, count(*) AS n_orders, sum(order_value) AS revenue, max(order_purchase_timestamp) AS last_order
+              FROM order_fact GROUP BY 1)
+        WHERE last_order IS NOT NULL""",
+    "product_recommendations": """
+        , sold AS (SELECT DISTINCT order_id, product_id FROM clean_order_items JOIN delivered USING (order_id)),
+        owned AS (SELECT DISTINCT customer_unique_id, product_id FROM sold JOIN clean_orders USING (order_id) JOIN clean_customers USING (customer_id)),
+        pairs AS (SELECT a.product_id AS mine, b.product_id AS other, count(*) AS together
+                  FROM sold a JOIN sold b ON a.order_id = b.order_id AND a.product_id <> b.product_id GROUP BY 1, 2),
+        popular AS (SELECT product_id, count(*) AS n FROM sold GROUP BY 1),
+        best AS (SELECT customer_unique_id, other AS product_id, mine AS because_of, together
+                 FROM owned JOIN pairs ON mine = product_id
+                 WHERE NOT EXISTS (SELECT 1 FROM owned x WHERE x.customer_unique_id = owned.customer_unique_id AND x.product_id = other)
+                 QUALIFY row_number() OVER (PARTITION BY customer_unique_id, other ORDER BY together DESC, mine) = 1)
+        SELECT customer_unique_id, row_number() OVER (PARTITION BY customer_unique_id ORDER BY together DESC, n, product_id)::BIGINT AS position,
+               product_id, because_of, together::BIGINT AS orders_together
+        FROM best JOIN popular USING (product_id)
+        QUALIFY position <= 5""",
+    "order_backlog": """
+        , counted AS (SELECT * FROM clean_orders WHERE order_purchase_timestamp IS NOT NULL AND order_status NOT IN ('canceled', 'unavailable')
+                      AND NOT (order_status = 'delivered' AND order_delivered_customer_date IS NULL)),
+        days AS (SELECT unnest(generate_series(min(order_purchase_timestamp)::DATE, max(order_purchase_timestamp)::DATE, INTERVAL 1 DAY))::DATE AS day FROM counted)
+        SELECT day, count(order_id)::BIGINT AS open_orders,
+               count(order_id) FILTER (WHERE NOT coalesce(order_delivered_carrier_date < day + INTERVAL 1 DAY, false))::BIGINT AS awaiting_carrier,
+               count(order_id) FILTER (WHERE order_delivered_carrier_date < day + INTERVAL 1 DAY)::BIGINT AS in_transit,
+               count(order_id) FILTER (WHERE order_estimated_delivery_date < day + INTERVAL 1 DAY)::BIGINT AS overdue
+        FROM days LEFT JOIN counted ON order_purchase_timestamp < day + INTERVAL 1 DAY
+             AND NOT coalesce(order_delivered_customer_date < day + INTERVAL 1 DAY, false)
+        GROUP BY day ORDER BY day""",
     "delivery_promise_curve": f"""
         SELECT customer_state, promise_days, n::BIGINT AS orders,
                {rdiv("sum(n) OVER (PARTITION BY customer_state ORDER BY promise_days) * 100", "sum(n) OVER (PARTITION BY customer_state)", 1)} AS kept_pct
