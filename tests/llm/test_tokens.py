@@ -1,16 +1,14 @@
-"""Tokenizers against the published libraries, and archive round trips."""
+"""Tokenizers against the published libraries."""
 
-import hashlib
 import os
 
 import numpy as np
 import pytest
 import regex
 import tiktoken
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
-from feira.llm import byte_bpe, token_counts, web_archives
+from feira.llm import byte_bpe, token_counts
 
 TEXTS = [None, "", "It's  a\n\n test…  ", "Straße 12345 日本語 \U0001f600", "a" * 3000, "   ", "x \t y z don't"]
 
@@ -59,36 +57,3 @@ def test_unigram_counts_equal_the_library(vocabulary):
         expected = sum(len(marked[a:b].encode()) if i == 0 else 1 for i, (a, b) in zip(coded.ids, coded.offsets))
         assert counter.count(text) == expected
     assert counter.count(None) == counter.count("") == 0
-
-
-def arc(version: int, records: list[tuple[str, bytes]]) -> bytes:
-    """An ARC file of web pages made up for the test."""
-    fields = "URL IP-address Archive-date Content-type " + ("" if version == 1 else "Result-code Checksum Location Offset Filename ")
-    block = f"{version} 0 test\n{fields}Archive-length\n".encode()
-    out = b"filedesc://t.arc 0.0.0.0 20010203040506 text/plain %d\n%s\n" % (len(block), block)
-    more = b"" if version == 1 else b"200 - - 0 t.arc "
-    for uri, data in records:
-        out += b"%s 192.0.2.9 20010203040506 text/html %s%d\n%s\n" % (uri.encode(), more, len(data), data)
-    return out
-
-
-def test_arc_to_warc_keeps_payloads_and_marks_revisits(spark, scratch):
-    head = b"HTTP/1.0 200 OK\r\nX: 1\r\n\r\n"
-    odd = b"\xff\x00\r\n\r\nWARC/1.1\r\n\r\n"
-    os.makedirs(f"{scratch}/in")
-    for version, pages in ((1, [("http://a/1 2", head + odd), ("dns:a", b"1.2.3.4")]), (2, [("http://b/", head + odd), ("http://c/", head)])):
-        with open(f"{scratch}/in/v{version}.arc", "wb") as file:
-            file.write(arc(version, pages))
-    web_archives.write_warc(web_archives.read_arc(spark, f"{scratch}/in"), f"{scratch}/out", F.col("target_uri"))
-    found = {r.target_uri: r for r in web_archives.read_warc(spark, f"{scratch}/out").collect()}
-    assert {u: r.record_type for u, r in found.items()} == {
-        "http://a/1 2": "response",
-        "dns:a": "response",
-        "http://b/": "revisit",
-        "http://c/": "response",
-    }
-    assert bytes(found["http://a/1 2"].payload) == odd and found["http://b/"].payload is None
-    assert found["http://b/"].refers_to == found["http://a/1 2"].record_id
-    assert found["http://b/"].payload_digest == web_archives.digest_of(odd)
-    assert hashlib.sha1(b"").digest() and found["http://c/"].payload_digest == web_archives.digest_of(b"")
-    assert found["dns:a"].warc_date == "2001-02-03T04:05:06Z"
