@@ -15,8 +15,10 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 import ahocorasick
 import numpy as np
@@ -28,7 +30,6 @@ from feira.llm.labelled import held_out, training_sample
 
 THRESHOLD = 0.5
 MIN_EVIDENCE = 4
-MAX_TERMS = 20_000
 #: Word pairs of so many texts are held in memory together.
 TEXTS_AT_ONCE = 100
 #: Harmless phrases that contain a term which is abusive elsewhere.
@@ -96,8 +97,12 @@ class ToxicityModel:
         if not len(self._automaton):
             return []
         found = [(end - size, end, term) for end, (size, term) in self._automaton.iter(folded)]
-        spared = [(a, b) for a, b, term in found if term is None]
-        return [t for a, b, t in found if t is not None and not any(x <= a and b <= y for x, y in spared)]
+        spared = sorted((a, b) for a, b, term in found if term is None)
+        if not spared:
+            return [term for _, _, term in found]
+        # A phrase that begins no later than a term holds it if any of them reaches the term's end.
+        starts, reach = [a for a, _ in spared], list(accumulate((b for _, b in spared), max, initial=-1))
+        return [term for a, b, term in found if term is not None and reach[bisect_right(starts, a)] < b]
 
     def features(self, text: str | None) -> tuple[float, float]:
         """Log of the summed weight, and of the weight per thousand words."""
@@ -144,10 +149,9 @@ def fit_toxicity(sample: DataFrame, exceptions: tuple[str, ...] = EXCEPTIONS) ->
         .groupBy("term")
         .agg(F.countDistinct("next").alias("evidence"))
         .where(F.col("evidence") >= MIN_EVIDENCE)
-        .orderBy(F.desc("evidence"), "term")
-        .limit(MAX_TERMS)
     )
-    terms = [row.term for row in candidates.collect()]
+    # The sample is bounded, and with it the number of terms.
+    terms = sorted(row.term for row in candidates.collect())
     counter = ToxicityModel(dict.fromkeys(terms, 1.0), exceptions)
 
     def presence(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

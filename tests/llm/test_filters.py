@@ -1,12 +1,14 @@
 """Decontamination, pseudonyms, toxicity, quality and the pipeline on small made-up rows."""
 
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from feira.llm.decontamination import find_benchmark_passages
+from feira.llm import pseudonyms
 from feira.llm.pseudonyms import pseudonymise
 from feira.llm.quality import fit_quality, score_quality
 from feira.llm.toxicity import ToxicityModel, fit_toxicity, fold, score_toxicity
@@ -97,6 +99,23 @@ def test_phone_numbers_in_other_forms_are_hidden(spark):
     assert [found[t] for t in plain] == plain
 
 
+def test_the_key_shows_in_no_plan(spark):
+    # Both the text and the key are made up for the test.
+    key = "a key made up for this test"
+    hidden = pseudonymise(docs_of(spark, ["4111 1111 1111 1111"]), key)
+    assert hidden.first().text != "4111 1111 1111 1111"
+    run = hidden._jdf.queryExecution()
+    shown = run.toString() + run.stringWithStats() + run.debug().codegenToSeq().toString()
+    assert key not in shown and key.encode().hex().upper() not in shown.upper()
+
+
+def test_only_local_sessions_may_do_without_a_key(spark, monkeypatch):
+    assert pseudonyms.pseudonym_key(spark)
+    monkeypatch.setattr(pseudonyms, "is_local", lambda session: False)
+    with pytest.raises(RuntimeError, match="feira.pseudonym.secret"):
+        pseudonyms.pseudonym_key(spark)
+
+
 def test_pseudonyms_are_a_permutation(spark):
     addresses = [f"1.2.{a}.{b}" for a in range(10) for b in range(10)]
     found = {r.text for r in pseudonymise(docs_of(spark, addresses), "k").collect()}
@@ -111,6 +130,23 @@ def test_folding_and_exception_phrases():
     assert ToxicityModel({}).score(None) == ToxicityModel({}).score("") < 0.5
 
 
+def test_terms_outside_exception_phrases_equal_a_plain_version():
+    pick = random.Random(1)
+    phrases = ("a b", "b c a", "c", "a b c d e")
+    model = ToxicityModel(dict.fromkeys(["a", "b", "c d", "e", "d"], 1.0), phrases)
+    for _ in range(300):
+        text = fold(" ".join(pick.choice("abcde") for _ in range(pick.randrange(25))))
+        places = {p: [k for k in range(len(text)) if text.startswith(f" {p} ", k)] for p in (*phrases, *model.weights)}
+        spared = [(k, k + len(p)) for p in phrases for k in places[p]]
+        expected = [t for t in model.weights for k in places[t] if not any(x <= k and k + len(t) <= y for x, y in spared)]
+        assert sorted(model.matches(text)) == sorted(expected)
+
+
+def test_many_exception_phrases_take_time_in_proportion():
+    model = ToxicityModel({"clown": 1.0})
+    assert model.matches(fold("clown fish clown " * 100_000)) == ["clown"] * 100_000
+
+
 def test_capitals_that_look_latin_are_folded():
     assert fold("ВНКМТ АЕОРСУХ") == " bhkmt aeopcyx "
     assert fold("ΑΒΕΖΗΙΚΜΝΟΡΤΥΧ cloWΝ") == " abezhikmnoptyx clown "
@@ -140,6 +176,13 @@ def test_quality_separates_and_handles_missing_classes(spark):
     assert only.score == 1.0
 
 
+def test_one_of_repeated_rows_stays(spark):
+    rows = [(1, "the same words in both rows"), (1, "the same words in both rows"), (2, "something else"), (None, "x y"), (None, "x y")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert sorted(map(tuple, kept.collect()), key=repr) == sorted(set(rows), key=repr)
+
+
 def test_pipeline_stages(spark):
     root = os.environ.get("TEST_DATA_DIR")
     if not root or not os.environ.get("TOKENIZER_DIR"):
