@@ -30,9 +30,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
+    """Keep the document with the smallest id of each near-duplicate group, and one of its repeated rows."""
     groups = simhash.near_duplicate_groups(docs)
-    return _keep(docs, groups.where("id <=> component_id").select(F.col("id").alias("keep")))
+    free = "_" * (1 + max(map(len, docs.columns)))
+    first = groups.where("id <=> component_id").groupBy("id").agg(F.count("*").alias(free)).withColumnRenamed("id", f"{free}id")
+    kept = docs.join(first, docs["doc_id"].eqNullSafe(first[f"{free}id"]))
+    once, repeated = kept.where(F.col(free) == 1), kept.where(F.col(free) > 1).dropDuplicates(["doc_id", "text"])
+    return once.unionByName(repeated).select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

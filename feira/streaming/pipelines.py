@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from contextlib import contextmanager
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,6 +23,7 @@ from feira.operators.cleaning import ITEM_COLUMNS, parse_order_times
 from feira.operators.quantiles import fill_with_median
 from feira.plans.questions import month_of
 from feira.schemas import RAW_SCHEMAS, TIME_COLUMNS, VALID_STATUSES
+from feira.sources.versions import path_exists
 
 
 @contextmanager
@@ -228,14 +228,15 @@ def start_revenue(
     return _start(writer, items.sparkSession, state_partitions)
 
 
+RESULT_SCHEMA = "period date, revenue decimal(38,2), orders bigint, epoch bigint"
+
+
 def _latest_result(spark: SparkSession, result_path: str, before: int | None = None) -> DataFrame | None:
     """The newest version of the result table (older than ``before`` if given), or None."""
-    try:
-        versions = spark.read.parquet(result_path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
+    if not path_exists(spark, result_path):
         return None
+    # With its schema given, a folder that a crash left without files reads as no rows.
+    versions = spark.read.schema(RESULT_SCHEMA).parquet(result_path)
     if before is not None:
         versions = versions.where(F.col("epoch") < before)
     latest = versions.agg(F.max("epoch")).first()[0]

@@ -35,6 +35,12 @@ def test_clean_orders_stream_with_restart(spark, small_dir, scratch):
     assert got.exceptAll(want).count() == 0
 
 
+def test_a_result_folder_without_files_reads_as_no_result_yet(spark, scratch):
+    # A crash during the first write leaves only this.
+    os.makedirs(os.path.join(scratch, "result", "epoch=0", "_temporary"))
+    assert p.revenue_result(spark, scratch).count() == 0
+
+
 def test_revenue_and_lines_streams_match_batch(spark, small_dir, scratch):
     customers = read_raw(spark, small_dir, "customers_raw")
     products = clean_products(read_raw(spark, small_dir, "products_raw", with_position=True))
