@@ -14,12 +14,14 @@ share an anchor and form a block.
    loses none, and groups those exactly: first whole blocks, so that copies
    collapse, then the single windows of the distinct ones.
 
-The sketch has a fixed size.  In a corpus that fills it, the second pass
-receives more blocks and gives the same result.
+The sketch grows with the corpus, up to a bound that fits in every worker's
+memory.  Beyond that the second pass receives more blocks by chance and gives the
+same result.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 from functools import lru_cache
@@ -35,8 +37,11 @@ from feira.session import freeze, scratch_path
 WINDOW_WORDS = 35
 ANCHOR_WORDS = 16
 SKETCH_ROWS = 2
-SKETCH_BITS = 27
 SEGMENT_BITS = 20
+#: A row of the sketch has 2 to the power of at most so many cells: 128 MB, as one bit each.
+MAX_SKETCH_BITS = 30
+#: An anchor comes about every 58 bytes; with eight cells for each, 1 % of the single ones pass by chance.
+CELLS_PER_BYTE = 8 / 58
 #: Texts are hashed together up to this many bytes at a time.
 BATCH_BYTES = 1 << 22
 
@@ -120,10 +125,15 @@ class Blocks:
         return whole ^ _mixed(windows.astype(np.uint64)), np.split(single, cuts[:-1]) if len(cuts) else []
 
 
-def _cells(anchors: np.ndarray) -> Iterator[np.ndarray]:
+def sketch_bits(text_bytes: int) -> int:
+    """Size of a sketch row for a corpus, as a power of two."""
+    return min(MAX_SKETCH_BITS, max(SEGMENT_BITS, math.ceil(math.log2(max(1, text_bytes * CELLS_PER_BYTE)))))
+
+
+def _cells(anchors: np.ndarray, bits: int) -> Iterator[np.ndarray]:
     """An anchor's cell in each row of the sketch."""
     for row in range(SKETCH_ROWS):
-        yield _mixed(anchors + np.uint64(row + 1)) >> np.uint64(64 - SKETCH_BITS)
+        yield _mixed(anchors + np.uint64(row + 1)) >> np.uint64(64 - bits)
 
 
 def _in_parts(texts: pd.Series) -> Iterator[tuple[int, list[bytes]]]:
@@ -137,15 +147,15 @@ def _in_parts(texts: pd.Series) -> Iterator[tuple[int, list[bytes]]]:
             first, part, size = k + 1, [], 0
 
 
-def _sketcher(window: int):
+def _sketcher(window: int, bits: int):
     def each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """This partition's sketch, by segment: the cells it touched, those hit twice listed twice."""
         for batch in batches:
             anchors = [Blocks(part, window).anchor for _, part in _in_parts(batch["text"])]
-            for row, cells in enumerate(_cells(np.concatenate(anchors)) if anchors else ()):
+            for row, cells in enumerate(_cells(np.concatenate(anchors), bits) if anchors else ()):
                 cells, counts = np.unique(cells, return_counts=True)
                 cells = np.repeat(cells, np.minimum(counts, 2))
-                segments = (cells >> np.uint64(SEGMENT_BITS)).astype(np.int64) + (row << (SKETCH_BITS - SEGMENT_BITS))
+                segments = (cells >> np.uint64(SEGMENT_BITS)).astype(np.int64) + (row << (bits - SEGMENT_BITS))
                 offsets = (cells & np.uint64((1 << SEGMENT_BITS) - 1)).astype("<u4")
                 names, cuts = np.unique(segments, return_index=True)
                 if len(names):
@@ -168,9 +178,10 @@ def _merged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def repeated_cells(docs: DataFrame, window: int) -> np.ndarray:
-    """The merged sketch as one bit per cell; its size doesn't depend on the corpus."""
-    segments = SKETCH_ROWS << (SKETCH_BITS - SEGMENT_BITS)
-    partial = docs.select("text").mapInPandas(_sketcher(window), "segment long, cells binary")
+    """The merged sketch as one bit per cell; see ``sketch_bits`` for its size."""
+    size = sketch_bits(docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
+    segments = SKETCH_ROWS << (size - SEGMENT_BITS)
+    partial = docs.select("text").mapInPandas(_sketcher(window, size), "segment long, cells binary")
     merged = partial.repartition(segments, "segment").mapInPandas(_merged, "segment long, bits binary")
     bits = np.zeros((segments, (1 << SEGMENT_BITS) // 8), np.uint8)
     for segment, row in merged.toPandas().itertuples(index=False):
@@ -181,12 +192,13 @@ def repeated_cells(docs: DataFrame, window: int) -> np.ndarray:
 def _finder(window: int, sketch):
     def each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Blocks whose anchor may occur more than once, with the hashes of their windows."""
+        size = int(sketch.value.shape[1] * 8).bit_length() - 1
         for batch in batches:
             ids, marks = batch["id"].to_numpy(), batch["mark"].to_numpy()
             for first, part in _in_parts(batch["text"]):
                 blocks = Blocks(part, window)
                 maybe = np.ones(len(blocks.anchor), bool)
-                for bits, cells in zip(sketch.value, _cells(blocks.anchor)):
+                for bits, cells in zip(sketch.value, _cells(blocks.anchor, size)):
                     maybe &= (bits[cells >> np.uint64(3)] >> (7 - (cells & np.uint64(7))).astype(np.uint8) & 1).astype(bool)
                 chosen = np.flatnonzero(maybe)
                 if not len(chosen):
