@@ -1,18 +1,22 @@
 """Near-duplicate embeddings by spherical-cap filters.
 
 A filter is a direction; a vector belongs to it when their cosine exceeds a
-threshold, so near vectors tend to share filters.  The threshold lies a fixed
-margin below the vector's best direction, so that no vector is left without.  The directions are a random
+threshold, so near vectors tend to share filters.  The threshold lies a margin
+below the vector's best direction, so that no vector is left without.  Random
+cosines shrink with the root of the dimension, and the margin with them: a vector
+has about 20 filters at 64 dimensions as at 1,536.  The directions are a random
 product code: a vector is rotated at random and cut into blocks, each block has
 its own small code, and every choice of one code word per block is a direction.
 All directions that exceed the threshold for a vector are listed from the block
-scores, without visiting the others.  Vectors are joined on their filters and
-every meeting pair is verified by its exact cosine.
+scores, without visiting the others.  Ids are joined on their filters first, and
+vectors are fetched only for those that meet.  Every meeting pair is verified by
+its exact cosine.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -24,8 +28,10 @@ from feira.session import freeze
 
 MIN_COSINE = 0.95
 BLOCKS = 4
+#: Code words of a block; small dimensions have half a word per component.
 CODE_WORDS = 16
-MARGIN = 0.04
+#: Times the root of the dimension.
+MARGIN = 0.32
 TILE = 512
 SEED = 7
 
@@ -33,7 +39,8 @@ SEED = 7
 class ProductCode:
     """Random product code over the unit sphere of one dimension."""
 
-    def __init__(self, size: int, words: int = CODE_WORDS, margin: float = MARGIN, seed: int = SEED):
+    def __init__(self, size: int, margin: float = MARGIN, seed: int = SEED):
+        words = max(2, min(CODE_WORDS, size // 2))
         random = np.random.default_rng([seed, size])
         self.turn = np.linalg.qr(random.standard_normal((size, size)))[0]
         self.parts = np.array_split(np.arange(size), min(BLOCKS, size))
@@ -41,7 +48,7 @@ class ProductCode:
         for part in self.parts:
             code = random.standard_normal((words, len(part)))
             self.codes.append(code / np.linalg.norm(code, axis=1, keepdims=True) / np.sqrt(len(self.parts)))
-        self.words, self.margin = words, margin
+        self.words, self.margin, self.size = words, margin / np.sqrt(size), size
 
     def filters(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(row, filter) of every direction within the margin of a row's best one."""
@@ -55,11 +62,14 @@ class ProductCode:
             sums = total[:, None] + score[row]
             at, word = np.nonzero(sums >= (need - later)[row][:, None])
             row, name, total = row[at], name[at] * self.words + word, sums[at, word]
-        return row, name
+        return row, (name << 20) + self.size
+
+
+_code = lru_cache(8)(ProductCode)
 
 
 def distinct_vectors(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    """Return (first_id, copies, vector) for each distinct usable vector.
+    """Return (vector, first_id, copies, mark) for each distinct usable vector; ``mark`` is its hash.
 
     Null, zero and empty vectors and those with null or non-finite components
     are left out.
@@ -68,7 +78,8 @@ def distinct_vectors(vectors: DataFrame, id_col: str, vector_col: str) -> DataFr
     finite = F.forall(v, lambda x: F.coalesce(F.abs(x.cast("double")) < float("inf"), F.lit(False)))
     usable = F.coalesce(finite & F.exists(v, lambda x: x != 0), F.lit(False))
     clean = vectors.where(usable).select(F.col(id_col).alias("id"), v.alias("vector"))
-    return clean.groupBy("vector").agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
+    grouped = clean.groupBy("vector").agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
+    return grouped.withColumn("mark", F.xxhash64("vector"))
 
 
 def _units(vectors: np.ndarray) -> np.ndarray:
@@ -78,27 +89,16 @@ def _units(vectors: np.ndarray) -> np.ndarray:
 
 
 def _listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """A row for each vector and filter; ``filters`` holds all of the vector's, sorted."""
+    """A row for each vector and filter."""
     for batch in batches:
         for size, same in batch.groupby(batch["vector"].map(len)):
-            code = ProductCode(size)
             for start in range(0, len(same), 256):
                 some = same.iloc[start : start + 256]
-                row, name = code.filters(_units(some["vector"].to_numpy()))
-                name = (name << 20) + size
-                order = np.lexsort((name, row))
-                row, name = row[order], name[order]
-                cuts = np.searchsorted(row, np.arange(len(some) + 1))
-                lists = [name[a:b] for a, b in zip(cuts, cuts[1:])]
-                yield some.iloc[row].assign(filter=name, filters=[lists[r] for r in row])
-
+                row, name = _code(size).filters(_units(some["vector"].to_numpy()))
+                yield pd.DataFrame({"mark": some["mark"].to_numpy()[row], "filter": name})
 
-def _filter_names(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for rows in _listed(batches):
-        yield rows[["filter"]]
 
-
-def _links(name: int, sides: np.ndarray, vectors: np.ndarray, ids: np.ndarray, copies: np.ndarray, filters: np.ndarray, least: float):
+def _links(name: int, sides: np.ndarray, vectors: np.ndarray, ids: np.ndarray, copies: np.ndarray, least: float):
     """Links among the vectors of one filter, or between its two sides.
 
     A pair counts only in the first filter that both share.  Instead of the
@@ -114,10 +114,11 @@ def _links(name: int, sides: np.ndarray, vectors: np.ndarray, ids: np.ndarray, c
     if not len(busy):
         return None
     linked, ids, copies = linked[np.ix_(busy, busy)], ids[busy], copies[busy]
-    earlier = [f[f < name] for f in filters[busy]]
-    known, place = np.unique(np.concatenate(earlier), return_inverse=True)
+    row, filters = _code(units.shape[1]).filters(units[busy])
+    row, filters = row[filters < name], filters[filters < name]
+    known, place = np.unique(filters, return_inverse=True)
     held = np.zeros((len(busy), len(known)), np.float32)
-    held[np.repeat(np.arange(len(busy)), [len(f) for f in earlier]), place] = 1
+    held[row, place] = 1
     links = (linked & (held @ held.T == 0)) @ copies
     root = ids.copy()
     while True:
@@ -131,7 +132,7 @@ def _verifier(least: float):
     """Compares the groups of rows that share (filter, low, high); rows come sorted by these."""
 
     def groups(rows: pd.DataFrame, cuts: list[int]) -> Iterator[pd.DataFrame]:
-        columns = [rows[c].to_numpy() for c in ("filter", "low", "high", "tile", "vector", "first_id", "copies", "filters")]
+        columns = [rows[c].to_numpy() for c in ("filter", "low", "high", "tile", "vector", "first_id", "copies")]
         names, lows, highs, tiles, *rest = columns
         found = []
         for a, b in zip(cuts, cuts[1:]):
@@ -169,19 +170,14 @@ def embedding_links(
     of work, so no task holds a whole filter.
     """
     distinct = freeze(distinct_vectors(vectors, id_col, vector_col))
-    kind = distinct.schema["vector"].dataType.simpleString()
-    listed = distinct.mapInPandas(
-        _listed, f"vector {kind}, first_id long, copies long, filter long, filters array<long>"
-    )
-    sizes = distinct.mapInPandas(_filter_names, "filter long").groupBy("filter").agg(F.count("*").alias("n"))
-    tiled = listed.join(sizes.where("n > 1"), "filter").withColumn("tiles", F.ceil(F.col("n") / TILE).cast("int"))
-    tiled = tiled.withColumn("tile", F.expr("cast(pmod(xxhash64(first_id), tiles) AS int)"))
-    pairs = tiled.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).select(
-        "filter",
-        *("first_id", "copies", "vector", "filters", "tile"),
-        F.least("tile", "other").alias("low"),
-        F.greatest("tile", "other").alias("high"),
+    listed = freeze(distinct.mapInPandas(_listed, "mark long, filter long"))
+    sizes = listed.groupBy("filter").agg(F.count("*").alias("n")).where("n > 1")
+    tiled = listed.join(sizes, "filter").withColumn("tiles", F.ceil(F.col("n") / TILE).cast("int"))
+    tiled = tiled.withColumn("tile", F.expr("cast(pmod(xxhash64(mark), tiles) AS int)"))
+    meeting = tiled.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).select(
+        "mark", "filter", "tile", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high")
     )
+    pairs = meeting.join(distinct, "mark").drop("mark")
     compared = pairs.repartition("filter", "low", "high").sortWithinPartitions("filter", "low", "high")
     found = freeze(compared.mapInPandas(_verifier(min_cosine), "first_id long, root long, links long"))
     counts = found.groupBy("first_id").agg(F.sum("links").alias("links"))

@@ -7,8 +7,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from feira.llm import repeated_passages
 from feira.llm.components import connected_components
-from feira.llm.embedding_links import embedding_links
+from feira.llm.embedding_links import ProductCode, embedding_links
 from feira.llm.repeated_passages import remove_repeated_passages
 from feira.llm.simhash import near_duplicate_groups, text_fingerprint
 
@@ -91,3 +92,34 @@ def test_empty_tables_give_empty_results(spark):
     assert near_duplicate_groups(docs).count() == 0
     assert remove_repeated_passages(docs).count() == 0
     assert embedding_links(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+def test_a_full_sketch_changes_no_passage(spark, monkeypatch):
+    rng = random.Random(9)
+    texts = [" ".join(rng.choices([f"w{k}" for k in range(500)], k=400)) for _ in range(30)]
+    texts += [texts[0] + " end", " ".join(texts[1].split()[50:120])]
+    docs = spark.createDataFrame(rows_of(enumerate(texts)), DOCS)
+    roomy = sorted(map(tuple, remove_repeated_passages(docs).collect()))
+    # Every cell counts as hit more than once, so that all blocks go on to the exact pass.
+    monkeypatch.setattr(repeated_passages, "repeated_cells", lambda *_: np.full((2, 1 << 17), 255, np.uint8))
+    assert sorted(map(tuple, remove_repeated_passages(docs).collect())) == roomy
+    assert sum(row[2] for row in roomy) == 2 * 400 + 2 * 70
+
+
+@pytest.mark.parametrize("text_bytes, most", [(10**6, 0.02), (10**9, 0.02), (7 * 10**9, 0.02)])
+def test_few_single_anchors_pass_by_chance(text_bytes, most):
+    load = text_bytes / 58 / 2 ** repeated_passages.sketch_bits(text_bytes)
+    assert (1 - np.exp(-load)) ** repeated_passages.SKETCH_ROWS < most
+
+
+@pytest.mark.parametrize("size", [16, 64, 384, 768])
+def test_pairs_at_the_threshold_share_a_filter_at_any_dimension(size):
+    rng = np.random.default_rng(size)
+    a, noise = rng.standard_normal((2, 1500, size))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    noise -= (a * noise).sum(1, keepdims=True) * a
+    noise /= np.linalg.norm(noise, axis=1, keepdims=True)
+    code = ProductCode(size)
+    first, second = (set(zip(*map(np.ndarray.tolist, code.filters(v)))) for v in (a, 0.95 * a + np.sqrt(1 - 0.95**2) * noise))
+    assert len({row for row, _ in first & second}) >= 0.95 * len(a)
+    assert len(first) <= 30 * len(a)
