@@ -9,6 +9,7 @@ in the published unigram tokenizers.
 
 from __future__ import annotations
 
+import math
 import os
 import re
 from collections.abc import Iterator
@@ -22,14 +23,26 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
 REMEMBERED = 400_000
+#: The Zipf-Mandelbrot law: the k-th piece is as frequent as 1 / (k + ZIPF_OFFSET).
+ZIPF_OFFSET = 100
 
 
 def read_vocabulary(path: str | None = None) -> list[tuple[str, float]]:
-    """(piece, score) of a SentencePiece model; by default the one in TOKENIZER_DIR."""
+    """(piece, score) of a SentencePiece model; by default the one in TOKENIZER_DIR.
+
+    A unigram model's scores are log-probabilities and are used as they are.  Those
+    of a BPE model are whole numbers that only rank its pieces, most frequent
+    first; the Zipf-Mandelbrot law then gives each rank its log-probability.
+    Nothing is trained.
+    """
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     usual = (i for i in range(model.vocab_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i)))
-    return [(model.id_to_piece(i), model.get_score(i)) for i in usual]
+    found = [(model.id_to_piece(i), model.get_score(i)) for i in usual]
+    if not all(score.is_integer() for _, score in found):
+        return found
+    total = math.log(sum(1 / (k + ZIPF_OFFSET) for k in range(len(found))))
+    return [(piece, -math.log(k + ZIPF_OFFSET) - total) for k, (piece, _) in enumerate(found)]
 
 
 class UnigramCounter:
@@ -89,7 +102,11 @@ _BUILT: dict[int, UnigramCounter] = {}
 def count_tokens(
     docs: DataFrame, vocabulary: list[tuple[str, float]], id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """Return (id, n_tokens) per row of ``docs``; null and empty texts have none."""
+    """Return (id, n_tokens) per row of ``docs``; null and empty texts have none.
+
+    Repeated rows all stay, other columns are ignored, and an empty table gives
+    an empty result.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     key = hash(tuple(vocabulary))
 

@@ -5,6 +5,7 @@ import os
 import numpy as np
 import pytest
 import regex
+import sentencepiece
 import tiktoken
 from tokenizers import Tokenizer, models
 
@@ -57,3 +58,21 @@ def test_unigram_counts_equal_the_library(vocabulary):
         expected = sum(len(marked[a:b].encode()) if i == 0 else 1 for i, (a, b) in zip(coded.ids, coded.offsets))
         assert counter.count(text) == expected
     assert counter.count(None) == counter.count("") == 0
+
+
+def test_counts_from_ranked_pieces_are_close_to_the_tokenizer(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    texts = [
+        "The quick brown fox jumps over the lazy dog.",
+        "Das ist ein ganz normaler Satz über das Wetter von morgen.",
+        "A longer text about tables, joins and partitions. " * 2000,
+    ]
+    rows = [*enumerate(texts), (0, texts[0]), (7, None), (8, "")]
+    docs = spark.createDataFrame([(k, t, "x") for k, t in rows], "doc_id long, text string, n_tokens string")
+    vocabulary = token_counts.read_vocabulary(path)
+    found = token_counts.count_tokens(docs, vocabulary).collect()
+    assert len(found) == len(rows) and [r.n_tokens for r in found if r.id > 6] == [0, 0]
+    for row in found[:3]:
+        assert row.n_tokens == pytest.approx(len(library.encode(texts[row.id])), rel=0.1)
+    assert token_counts.count_tokens(docs.limit(0), vocabulary).count() == 0
