@@ -5,6 +5,9 @@ on its own.  A chunk's first matches can be out of step with the text before it;
 from the first boundary that both neighbours share, they agree for good, because
 a match depends only on its start and on what follows.  There the chunks are
 stitched.  The resulting pieces are encoded one by one and remembered.
+
+The chunks of a very long text are matched and encoded by different tasks, see
+:func:`encode_and_decode`.
 """
 
 from __future__ import annotations
@@ -18,15 +21,21 @@ import numpy as np
 import pandas as pd
 import regex
 import tiktoken
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feira.session import freeze
+
 #: The published split pattern of the rank files.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHUNK_CHARS = 1 << 16
 OVERLAP_CHARS = 1 << 10
 REMEMBERED = 1 << 16
 ROWS_AT_ONCE = 500
+#: Texts of more bytes are spread over tasks, in chunks of so many characters.
+LONG_BYTES = 1 << 22
+SPREAD_CHARS = 1 << 20
+SPREAD_OVERLAP = 1 << 14
 
 
 def _boundaries(pattern, text: str, start: int, stop: int) -> list[int]:
@@ -81,10 +90,14 @@ class ByteBpe:
             self.known[piece] = ids
         return ids
 
+    def encode_pieces(self, pieces: list[str]) -> bytes:
+        """Token ids of matches of the split pattern, packed like those of a text."""
+        known, piece = self.known, self._piece
+        return b"".join([known.get(p) or piece(p) for p in pieces])
+
     def encode(self, text: str | None) -> bytes:
         """Token ids as packed little-endian unsigned 32-bit integers."""
-        known, piece = self.known, self._piece
-        return b"".join([known.get(p) or piece(p) for p in split_in_chunks(text or "", self.pattern)])
+        return self.encode_pieces(split_in_chunks(text or "", self.pattern))
 
     def decode(self, ids: bytes | None) -> bytes:
         """The bytes that packed ids stand for."""
@@ -134,8 +147,83 @@ def decode(docs: DataFrame, ranks: bytes, ids_col: str = "token_ids", into: str
     return docs.withColumn(into, F.pandas_udf(each, "binary")(F.col(ids_col)))
 
 
-def encode_and_decode(docs: DataFrame, ranks: bytes, text_col: str = "text") -> DataFrame:
-    """Add ``token_ids`` and ``decoded`` as :func:`encode` and :func:`decode` do, in one pass.
+def _text_chunks(texts: DataFrame, chunk: int, overlap: int) -> DataFrame:
+    """Overlapping chunks of (text_id, text), one row each and once per text_id, spread over tasks."""
+
+    def each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for text_id, text in zip(batch["text_id"], batch["text"]):
+                for part, at in enumerate(range(0, len(text), chunk)):
+                    piece, last = text[at : at + chunk + overlap], at + chunk >= len(text)
+                    yield pd.DataFrame({"text_id": [text_id], "part": [part], "last": [last], "chunk": [piece]})
+
+    cut = texts.mapInPandas(each, "text_id string, part int, last boolean, chunk string")
+    return cut.dropDuplicates(["text_id", "part"])
+
+
+def _stitches(chunks: DataFrame, chunk: int, overlap: int) -> DataFrame:
+    """Per chunk, the first boundary it shares with the chunk before it (``start``) and with the next (``stop``).
+
+    Both count from the chunk's first character.  ``start`` is null where the
+    two share none; ``stop`` is null in the last chunk too.
+    """
+
+    def each(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        pattern = regex.compile(SPLIT)
+        for texts, lasts in batches:
+            head, tail = [], []
+            for text, last in zip(texts, lasts):
+                cuts = [0, *(m.end() for m in pattern.finditer(text))]
+                cuts = cuts if last else cuts[:-1]
+                head.append(cuts[: bisect_left(cuts, overlap)])
+                tail.append([c - chunk for c in cuts[bisect_left(cuts, chunk) :]])
+            yield pd.DataFrame({"head": head, "tail": tail})
+
+    found = chunks.select(
+        "text_id", "part", F.pandas_udf(each, "head array<int>, tail array<int>")("chunk", "last").alias("cuts")
+    )
+    order = Window.partitionBy("text_id").orderBy("part")
+    shared = F.array_min(F.array_intersect("cuts.head", F.lag("cuts.tail").over(order)))
+    starts = found.select("text_id", "part", F.when(F.col("part") == 0, 0).otherwise(shared).alias("start"))
+    return starts.withColumn("stop", F.lead("start").over(order) + chunk)
+
+
+def _spread(texts: DataFrame, ranks: bytes, chunk: int, overlap: int) -> DataFrame:
+    """(text_id, token_ids, decoded) of distinct long texts, each worked on by many tasks.
+
+    Left out are texts in which two neighbouring chunks share no boundary.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(ranks)
+    chunks = freeze(_text_chunks(texts, chunk, overlap))
+    stitches = freeze(_stitches(chunks, chunk, overlap))
+    torn = stitches.where("start is null").select("text_id").distinct()
+
+    def each(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        codec = _codec(shared.value)
+        for rows in batches:
+            ids = []
+            for text, start, stop in zip(*rows):
+                matches = codec.pattern.finditer(text, int(start))
+                ids.append(codec.encode_pieces([m[0] for m in matches if m.end() <= stop]))
+            yield pd.DataFrame({"token_ids": ids, "decoded": [codec.decode(i) for i in ids]}, dtype=object)
+
+    def join_parts(parts: pd.DataFrame) -> pd.DataFrame:
+        parts = parts.sort_values("part")
+        whole = {name: [b"".join(parts[name])] for name in ("token_ids", "decoded")}
+        return pd.DataFrame({"text_id": parts["text_id"].iloc[:1].tolist(), **whole})
+
+    stop = F.coalesce("stop", F.length("chunk"))
+    return (
+        chunks.join(stitches.join(torn, "text_id", "left_anti"), ["text_id", "part"])
+        .select("text_id", "part", F.pandas_udf(each, "token_ids binary, decoded binary")("chunk", "start", stop).alias("coded"))
+        .select("text_id", "part", "coded.*")
+        .groupBy("text_id")
+        .applyInPandas(join_parts, "text_id string, token_ids binary, decoded binary")
+    )
+
+
+def _encode_whole(docs: DataFrame, ranks: bytes, text_col: str, free: str) -> DataFrame:
+    """Both columns for every row, each text in one task.
 
     Two passes keep two Python workers per task, each with a batch of texts and
     the tables; here one worker does both, and hands rows back a few at a time.
@@ -150,10 +238,39 @@ def encode_and_decode(docs: DataFrame, ranks: bytes, text_col: str = "text") ->
                 yield pd.DataFrame({"token_ids": ids, "decoded": [codec.decode(i) for i in ids]}, dtype=object)
 
     both = F.pandas_udf(each, "token_ids binary, decoded binary")(F.col(text_col))
-    free = "_" * (1 + max(map(len, docs.columns)))
     return docs.withColumn(free, both).drop("token_ids", "decoded").select("*", f"{free}.*").drop(free)
 
 
+def encode_and_decode(
+    docs: DataFrame,
+    ranks: bytes,
+    text_col: str = "text",
+    long_bytes: int = LONG_BYTES,
+    chunk: int = SPREAD_CHARS,
+    overlap: int = SPREAD_OVERLAP,
+) -> DataFrame:
+    """Add ``token_ids`` and ``decoded`` as :func:`encode` and :func:`decode` do, in one pass.
+
+    Texts of more than ``long_bytes`` bytes are cut into chunks that overlap.
+    Tasks match the split pattern on them in parallel, neighbours are stitched at
+    the first boundary they share, and the stitched parts are encoded in parallel
+    too.  A text with a single piece longer than the overlap may have nothing to
+    stitch at; one task encodes it whole.  Copies of a long text are encoded once.
+    ``docs`` is read once beforehand, to see whether it holds long texts.
+    """
+    free = "_" * (1 + max(map(len, docs.columns)))
+    size = F.coalesce(F.octet_length(text_col), F.lit(0))
+    if (docs.agg(F.max(size)).first()[0] or 0) <= long_bytes:
+        return _encode_whole(docs, ranks, text_col, free)
+    text_id = F.sha2(F.col(text_col).cast("binary"), 256)
+    long = docs.where(size > long_bytes).withColumn(free, text_id)
+    coded = freeze(_spread(long.select(F.col(free).alias("text_id"), F.col(text_col).alias("text")), ranks, chunk, overlap))
+    names = coded.select(F.col("text_id").alias(free), F.struct("token_ids", "decoded").alias(f"{free}c"))
+    spread = long.join(names, free).drop(free, "token_ids", "decoded").select("*", f"{free}c.*").drop(f"{free}c")
+    torn = long.join(names, free, "left_anti").drop(free)
+    return _encode_whole(docs.where(size <= long_bytes).unionByName(torn), ranks, text_col, free).unionByName(spread)
+
+
 def run_byte_bpe(spark: SparkSession, folder: str) -> DataFrame:
     """Token count and digests of the ids and of the decoded bytes, per document."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")

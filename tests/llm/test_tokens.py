@@ -35,6 +35,28 @@ def test_byte_bpe_equals_the_library_and_decodes_back(spark):
         assert bytes(row.decoded) == text.encode()
 
 
+def test_long_texts_are_encoded_by_several_tasks(spark):
+    ranks = byte_bpe.read_ranks()
+    codec = byte_bpe.ByteBpe(ranks)
+    mixed = " ".join(f"It's  line {k}\n\n日本語 don't x{k * k}!?" for k in range(3000))
+    texts = [mixed, mixed, mixed[7:] + "   ", "word " * 500 + "z" * 5000 + " word" * 500, " " * 4000, "short", "", None]
+    docs = spark.createDataFrame([(k, t, "old") for k, t in enumerate(texts)], "text_id long, text string, decoded string")
+    found = byte_bpe.encode_and_decode(docs, ranks, long_bytes=2000, chunk=1000, overlap=100)
+    assert found.columns == ["text_id", "text", "token_ids", "decoded"]
+    rows = {r.text_id: r for r in found.collect()}
+    assert sorted(rows) == list(range(len(texts)))
+    for k, text in enumerate(texts):
+        assert bytes(rows[k].token_ids) == np.array(codec.encoding.encode_ordinary(text or ""), "<u4").tobytes()
+        assert bytes(rows[k].decoded) == (text or "").encode()
+
+
+def test_only_texts_without_a_shared_boundary_are_left_to_one_task(spark):
+    texts = {"plain": "a few words, " * 400, "one long piece": "word " * 300 + "z" * 5000}
+    docs = spark.createDataFrame(list(texts.items()), "text_id string, text string")
+    spread = byte_bpe._spread(docs, byte_bpe.read_ranks(), 1000, 100).collect()
+    assert [r.text_id for r in spread] == ["plain"]
+
+
 @pytest.mark.parametrize("chunk, overlap", [(5, 2), (16, 4), (40, 40), (7, 1)])
 def test_chunks_are_stitched_to_the_same_pieces(chunk, overlap):
     pattern = regex.compile(byte_bpe.SPLIT)
