@@ -64,7 +64,7 @@ def split_in_chunks(text: str, pattern, chunk: int = CHUNK_CHARS, overlap: int =
             if cuts[-1] not in shared:
                 continue
             meet = len(cuts) - 1
-        cuts = cuts[:meet] + ends[bisect_left(ends, cuts[meet]) :]
+        cuts[meet:] = ends[bisect_left(ends, cuts[meet]) :]
     while cuts[-1] < len(text):
         cuts.append(pattern.match(text, cuts[-1]).end())
     return [text[a:b] for a, b in zip(cuts, cuts[1:])]
