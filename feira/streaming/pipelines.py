@@ -23,7 +23,7 @@ from feira.operators.cleaning import ITEM_COLUMNS, parse_order_times
 from feira.operators.quantiles import fill_with_median
 from feira.plans.questions import month_of
 from feira.schemas import RAW_SCHEMAS, TIME_COLUMNS, VALID_STATUSES
-from feira.sources.versions import path_exists
+from feira.sources.versions import folder_names, remove_own
 
 
 @contextmanager
@@ -172,7 +172,8 @@ def start_revenue(
     wholesale if the batch is replayed.  The periods touched by the batch are
     then recomputed from all deltas of those periods (folders are
     partitioned by period, so only they are read) and merged into the small
-    result table.  Late rows update their own, older period.
+    result table.  Late rows update their own, older period.  A running stream
+    removes old versions of the result that it wrote itself.
     """
     delivered = orders.where(F.col("order_status") == "delivered")
     joined = _lines_with_orders(items, delivered, products, customers_raw, ["order_purchase_timestamp"])
@@ -181,6 +182,7 @@ def start_revenue(
     lines = joined.select("order_id", _period(period).alias("period"), "price")
     deltas_path = f"{target}/_deltas"
     result_path = f"{target}/result"
+    written: list[int] = []  # result versions of this run that are still there
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
         s = batch.sparkSession
@@ -221,6 +223,9 @@ def start_revenue(
         # Each batch writes a new version of the (small) result; a replayed
         # batch rewrites its own version with the same content.
         fresh.coalesce(1).write.mode("overwrite").parquet(f"{result_path}/epoch={epoch_id}")
+        written.append(epoch_id)
+        while len(written) > KEPT_RESULTS:
+            remove_own(s, f"{result_path}/epoch={written.pop(0)}")
 
     writer = lines.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint).outputMode("append")
     if available_now:
@@ -228,21 +233,25 @@ def start_revenue(
     return _start(writer, items.sparkSession, state_partitions)
 
 
-RESULT_SCHEMA = "period date, revenue decimal(38,2), orders bigint, epoch bigint"
+RESULT_SCHEMA = "period date, revenue decimal(38,2), orders bigint"
+#: How many versions of the result a running stream keeps.  A batch replayed after a crash needs the one
+#: before it, so at least 2; more of them serve readers that have opened an older one.
+KEPT_RESULTS = 10
 
 
 def _latest_result(spark: SparkSession, result_path: str, before: int | None = None) -> DataFrame | None:
-    """The newest version of the result table (older than ``before`` if given), or None."""
-    if not path_exists(spark, result_path):
-        return None
-    # With its schema given, a folder that a crash left without files reads as no rows.
-    versions = spark.read.schema(RESULT_SCHEMA).parquet(result_path)
-    if before is not None:
-        versions = versions.where(F.col("epoch") < before)
-    latest = versions.agg(F.max("epoch")).first()[0]
-    if latest is None:
-        return None
-    return versions.where(F.col("epoch") == latest).select("period", "revenue", "orders")
+    """The newest version of the result table (older than ``before`` if given), or None.
+
+    A version is one file with at least one row, so a folder that a crash left
+    without files is passed over.
+    """
+    epochs = [int(name.removeprefix("epoch=")) for name in folder_names(spark, result_path) if name.startswith("epoch=")]
+    for epoch in sorted(epochs, reverse=True):
+        if before is None or epoch < before:
+            version = spark.read.schema(RESULT_SCHEMA).parquet(f"{result_path}/epoch={epoch}")
+            if not version.isEmpty():
+                return version
+    return None
 
 
 def revenue_result(spark: SparkSession, target: str, period: str = "month") -> DataFrame:

@@ -62,3 +62,19 @@ def test_revenue_and_lines_streams_match_batch(spark, small_dir, scratch):
     lines = p.finalize_order_items(spark, os.path.join(scratch, "lines"), os.path.join(scratch, "freight"), os.path.join(scratch, "final"))
     assert lines.count() == t.order_items.count()
     assert lines.exceptAll(t.order_items).count() == 0
+
+
+def test_a_running_revenue_stream_keeps_only_the_last_results(spark, small_dir, scratch, monkeypatch):
+    monkeypatch.setattr(p, "KEPT_RESULTS", 2)
+    customers = read_raw(spark, small_dir, "customers_raw")
+    products = clean_products(read_raw(spark, small_dir, "products_raw", with_position=True))
+    o_src, i_src, out = (os.path.join(scratch, x) for x in ("orders", "items", "rev"))
+    stage(spark, small_dir, "order_items_raw", i_src, 4, range(4))
+    stage(spark, small_dir, "orders_raw", o_src, 4, range(4))
+    o = p.read_raw_stream(spark, f"{o_src}/*", "orders_raw", files_per_batch=1)
+    i = p.read_raw_stream(spark, f"{i_src}/*", "order_items_raw", files_per_batch=1)
+    p.start_revenue(i, o, products, customers, out, os.path.join(scratch, "ck"), state_partitions=4).awaitTermination()
+    assert len(os.listdir(os.path.join(out, "result"))) == 2
+    t = load_clean(spark, small_dir)
+    want = monthly_revenue(t.orders, t.lines)
+    assert sorted(p.revenue_result(spark, out, "month").collect(), key=str) == sorted(want.collect(), key=str)
