@@ -127,15 +127,19 @@ def flag_items(
     return flagged
 
 
-def kept_lines(raw_items: DataFrame, products: DataFrame, orders: DataFrame) -> DataFrame:
+def kept_lines(raw_items: DataFrame, products: DataFrame | None = None, orders: DataFrame | None = None) -> DataFrame:
     """The lines cleaning keeps, freight parsed but gaps not yet filled.
 
     Lines with a null or non-positive price, an unknown product or an unknown
-    order are dropped; sellers are not checked.  Revenue queries read these
-    directly: they never look at freight, so they need no median.
+    order are dropped; sellers are not checked.  Leave out ``products`` or
+    ``orders`` where the result is joined with that table anyway: the join drops
+    the same lines, and the table is cleaned once instead of twice.
     """
-    flagged = flag_items(raw_items, products, orders)
-    kept = flagged.where(~F.col("invalid_price") & ~F.col("unknown_product") & ~F.col("unknown_order"))
+    kept = parse_items(dedupe_exact(raw_items)).where(F.col("price") > 0)
+    if products is not None:
+        kept = kept.join(products.select("product_id"), "product_id", "left_semi")
+    if orders is not None:
+        kept = kept.join(orders.select("order_id"), "order_id", "left_semi")
     return kept.select(*ITEM_COLUMNS)
 
 
@@ -189,6 +193,16 @@ class CleanTables:
         """Clean lines without the freight fill: same rows and prices, no median pass."""
         return kept_lines(self.raw.order_items, self.product_categories, self.orders)
 
+    @cached_property
+    def product_lines(self) -> DataFrame:
+        """``lines`` for results that join the orders: lines of unknown orders are still there."""
+        return kept_lines(self.raw.order_items, self.product_categories)
+
+    @cached_property
+    def priced_lines(self) -> DataFrame:
+        """``lines`` for results that join both orders and products."""
+        return kept_lines(self.raw.order_items)
+
     def by_name(self) -> dict[str, DataFrame]:
         return {
             "customers": self.customers,

@@ -216,12 +216,12 @@ def run_state_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame
 
 def run_category_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     t = load_clean(spark, source_dir)
-    return category_monthly_revenue(t.lines, t.orders, t.product_categories)
+    return category_monthly_revenue(t.priced_lines, t.orders, t.product_categories)
 
 
 def run_seller_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
     t = load_clean(spark, source_dir)
-    return seller_scorecard(t.lines, t.orders, t.sellers)
+    return seller_scorecard(t.product_lines, t.orders, t.sellers)
 
 
 def run_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -344,12 +344,12 @@ def product_category_drift(products_raw: DataFrame) -> DataFrame:
 
 def run_seller_monthly_late_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     t = load_clean(spark, source_dir)
-    return seller_monthly_late_rate(t.lines, t.orders)
+    return seller_monthly_late_rate(t.product_lines, t.orders)
 
 
 def run_basket_size_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     t = load_clean(spark, source_dir)
-    return basket_size_by_month(t.lines, t.orders)
+    return basket_size_by_month(t.product_lines, t.orders)
 
 
 def run_product_category_drift(spark: SparkSession, source_dir: str) -> DataFrame:

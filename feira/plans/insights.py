@@ -144,7 +144,7 @@ def run_kpi_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_co_purchased_products(spark: SparkSession, source_dir: str) -> DataFrame:
     t = load_clean(spark, source_dir)
-    return co_purchased_products(t.lines, t.orders)
+    return co_purchased_products(t.product_lines, t.orders)
 
 
 def run_delivery_promise_curve(spark: SparkSession, source_dir: str) -> DataFrame:

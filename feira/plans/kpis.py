@@ -44,7 +44,7 @@ def order_fact(orders: DataFrame, customers: DataFrame, items: DataFrame) -> Dat
 
 
 def order_fact_of(t: CleanTables) -> DataFrame:
-    return order_fact(t.orders, t.customers, t.lines)
+    return order_fact(t.orders, t.customers, t.product_lines)
 
 
 def monthly_trend(fact: DataFrame) -> DataFrame:
@@ -254,7 +254,7 @@ class KpiSet:
         if with_lines:
             t = self.tables
             self._orders = freeze(t.orders)
-            self._lines = freeze(t.lines)
+            self._lines = freeze(t.product_lines)
             self.fact = order_fact(self._orders, t.customers, self._lines)
         self.fact = freeze(self.fact)
         return self
@@ -281,7 +281,7 @@ class KpiSet:
     @property
     def category(self) -> DataFrame:
         t = self.tables
-        lines = self._lines if self._lines is not None else t.lines
+        lines = self._lines if self._lines is not None else t.priced_lines
         orders = self._orders if self._orders is not None else t.orders
         return category_breakdown(lines, orders, t.product_categories)
 

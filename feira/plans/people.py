@@ -93,4 +93,4 @@ def run_rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
     t = load_clean(spark, source_dir)
-    return product_recommendations(freeze(t.lines), freeze(t.orders), t.customers)
+    return product_recommendations(freeze(t.product_lines), freeze(t.orders), t.customers)

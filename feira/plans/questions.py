@@ -211,22 +211,22 @@ def delivery_days_by_state(orders: DataFrame, customers: DataFrame) -> DataFrame
 
 def run_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     t = load_clean(spark, source_dir)
-    return monthly_revenue(t.orders, t.lines)
+    return monthly_revenue(t.orders, t.product_lines)
 
 
 def run_mom_revenue_growth(spark: SparkSession, source_dir: str) -> DataFrame:
     t = load_clean(spark, source_dir)
-    return mom_revenue_growth(t.orders, t.lines)
+    return mom_revenue_growth(t.orders, t.product_lines)
 
 
 def run_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
     t = load_clean(spark, source_dir)
-    return top_products(t.lines, t.orders, t.product_categories)
+    return top_products(t.priced_lines, t.orders, t.product_categories)
 
 
 def run_category_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     t = load_clean(spark, source_dir)
-    return category_performance(t.lines, t.orders, t.product_categories)
+    return category_performance(t.priced_lines, t.orders, t.product_categories)
 
 
 def run_customer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -236,12 +236,12 @@ def run_customer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_aov_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     t = load_clean(spark, source_dir)
-    return aov_by_state(t.orders, t.customers, t.lines)
+    return aov_by_state(t.orders, t.customers, t.product_lines)
 
 
 def run_seller_late_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     t = load_clean(spark, source_dir)
-    return seller_late_rate(t.lines, t.orders)
+    return seller_late_rate(t.product_lines, t.orders)
 
 
 def run_delivery_days_by_state(spark: SparkSession, source_dir: str) -> DataFrame:

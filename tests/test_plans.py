@@ -65,3 +65,14 @@ def test_results_do_not_depend_on_session_time_zone(spark, small_dir):
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert before == after
     assert trend_before == trend_after
+
+
+@pytest.mark.parametrize(
+    "run",
+    [questions.run_monthly_revenue, questions.run_category_performance, analytics.run_category_monthly_revenue, kpis.run_order_fact],
+)
+def test_revenue_queries_clean_each_table_once(spark, small_dir, run):
+    plan = run(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    scans = [line for line in plan.splitlines() if "Relation [" in line]
+    for column in ("order_purchase_timestamp", "product_category_name"):
+        assert sum(column in line for line in scans) == 1
