@@ -116,7 +116,11 @@ def score_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id",
 
 
 def run_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Quality of every document: (doc_id, held_out, score, predicted)."""
+    """Quality of every document: (doc_id, held_out, score, predicted).
+
+    Repeated rows all stay and score alike.  Without labels every text gets the
+    same score; without documents the result is empty.
+    """
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     model = fit_quality(training_sample(docs, labels, "quality"))

@@ -199,7 +199,11 @@ def fit_on_tables(spark: SparkSession, folder: str) -> ToxicityModel:
 
 
 def run_toxicity(spark: SparkSession, folder: str) -> DataFrame:
-    """Toxicity of every document: (doc_id, held_out, score, predicted)."""
+    """Toxicity of every document: (doc_id, held_out, score, predicted).
+
+    Repeated rows all stay and score alike.  Without labels every text gets the
+    same score; without documents the result is empty.
+    """
     scored = score_toxicity(spark.read.parquet(f"{folder}/documents.parquet"), fit_on_tables(spark, folder))
     return scored.select(
         F.col("id").alias("doc_id"),

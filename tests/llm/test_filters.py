@@ -99,6 +99,16 @@ def test_phone_numbers_in_other_forms_are_hidden(spark):
     assert [found[t] for t in plain] == plain
 
 
+def test_very_long_texts_are_hidden_throughout(spark):
+    # All values are made up for the test.
+    values = ["4111 1111 1111 1111", "1984-02-29", "jo.doe7@mail.example.com"]
+    texts = [*values, " and ".join(values * 20_000), "7" * 1_000_000, "a." * 500_000]
+    *hidden, long, digits, dots = [r.text for r in pseudonymise(docs_of(spark, texts), "k").orderBy("doc_id").collect()]
+    assert not set(values) & set(hidden)
+    assert long == " and ".join(hidden * 20_000)
+    assert (digits, dots) == tuple(texts[-2:])
+
+
 def test_the_key_shows_in_no_plan(spark):
     # Both the text and the key are made up for the test.
     key = "a key made up for this test"
