@@ -62,13 +62,17 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 def fingerprint_links(values: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
-    """Return pairs (a, b) of distinct fingerprints that differ in 1 to ``max_bits`` bits."""
+    """Return pairs (a, b) of distinct fingerprints that differ in 1 to ``max_bits`` bits.
+
+    The index has many entries per fingerprint, which Spark's size estimates
+    leave out.  A merge join keeps it from being broadcast through the driver.
+    """
     keep = [sum(0xFF << (8 * p) for p in chosen) for chosen in combinations(range(8), 8 - max_bits)]
     masks = F.array(*[F.lit(m - (1 << 64) if m >> 63 else m) for m in keep])
     index = values.select("fingerprint", F.explode(masks).alias("positions")).select(
         "fingerprint", "positions", F.col("fingerprint").bitwiseAND(F.col("positions")).alias("shared")
     )
-    a, b = index.alias("a"), index.alias("b")
+    a, b = index.alias("a"), index.hint("merge").alias("b")
     differing = F.bit_count(F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint")))
     return a.join(
         b,

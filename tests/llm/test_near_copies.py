@@ -11,7 +11,7 @@ from feira.llm import repeated_passages
 from feira.llm.components import connected_components
 from feira.llm.embedding_links import ProductCode, embedding_links
 from feira.llm.repeated_passages import remove_repeated_passages
-from feira.llm.simhash import near_duplicate_groups, text_fingerprint
+from feira.llm.simhash import fingerprint_links, near_duplicate_groups, text_fingerprint
 
 DOCS = "doc_id long, text string, id string, mark string, component string"
 
@@ -50,6 +50,12 @@ def test_simhash_groups_equal_brute_force(spark):
     assert expected[14] == expected[15] == 14 and expected[12] == 0
 
 
+def test_the_fingerprint_index_is_not_broadcast(spark):
+    links = fingerprint_links(spark.range(4).selectExpr("id * id AS fingerprint"))
+    assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r) for r in links.collect()} == {(0, 1), (0, 9), (0, 4), (1, 4), (1, 9)}
+
+
 @pytest.mark.parametrize("window", [3, 35, 60])
 def test_passages_equal_brute_force(spark, window):
     rng = random.Random(window)
