@@ -81,14 +81,16 @@ def kpi_history(fact: DataFrame, days: int = 90) -> DataFrame:
     )
 
 
-def co_purchased_products(items: DataFrame, orders: DataFrame) -> DataFrame:
+def co_purchased_products(items: DataFrame, orders: DataFrame, bought: DataFrame | None = None) -> DataFrame:
     """Pairs of products with a common delivered order, and their lift over chance.
 
     Lift compares the orders that hold both with what independent sales would
     give.  The distinct (order, product) rows are computed once and joined with
     themselves by order, so adaptive execution can split an order of many lines.
+    A caller that has frozen these rows already passes them as ``bought``.
     """
-    bought = freeze(delivered_lines(items, orders).select("order_id", "product_id").distinct())
+    if bought is None:
+        bought = freeze(delivered_lines(items, orders).select("order_id", "product_id").distinct())
     first = bought.withColumnRenamed("product_id", "product_a")
     second = bought.withColumnRenamed("product_id", "product_b")
     pairs = (

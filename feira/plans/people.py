@@ -49,17 +49,25 @@ def product_recommendations(items: DataFrame, orders: DataFrame, customers: Data
 
     Ties go to the product with fewer orders, then to the smaller id.  A product
     with many partners offers each person only its first k plus as many as the
-    person owns: behind those, k better offers always remain.
+    person owns: behind those, k better offers always remain.  Who owns a single
+    product gets its first k partners as they stand; only the offers to others
+    are dealt out by person, once, and ranked.
     """
     sold = freeze(delivered_lines(items, orders).select("order_id", "product_id").distinct())
-    pairs = freeze(co_purchased_products(items, orders).select("product_a", "product_b", "orders_together", "orders_a", "orders_b"))
+    pairs = freeze(co_purchased_products(items, orders, sold).select("product_a", "product_b", "orders_together", "orders_a", "orders_b"))
     both_ways = pairs.select("product_a", "product_b", "orders_together", F.col("orders_b").alias("n")).unionByName(
         pairs.select(F.col("product_b").alias("product_a"), F.col("product_a").alias("product_b"), "orders_together", F.col("orders_a").alias("n"))
     )
+    person = Window.partitionBy("customer_unique_id")
     owner = orders.select("order_id", "customer_id").join(customers.select("customer_id", "customer_unique_id"), "customer_id")
-    owned = freeze(sold.join(owner, "order_id").select("customer_unique_id", "product_id").distinct())
-    counts = owned.groupBy("customer_unique_id").agg(F.count("*").cast("int").alias("owned"))
-    most = (counts.agg(F.max("owned")).first()[0] or 0) + k
+    owned = freeze(
+        sold.join(owner.where("customer_unique_id IS NOT NULL"), "order_id")
+        .select("customer_unique_id", "product_id")
+        .repartition("customer_unique_id")
+        .distinct()
+        .withColumn("owned", F.count("*").over(person).cast("int"))
+    )
+    most = (owned.agg(F.max("owned")).first()[0] or 0) + k
     best_first = [F.col("orders_together").desc(), "n", "product_b"]
     place = F.row_number().over(Window.partitionBy("product_a").orderBy(*best_first))
     partner = F.struct("place", "product_b", "orders_together", "n")
@@ -69,22 +77,35 @@ def product_recommendations(items: DataFrame, orders: DataFrame, customers: Data
         .groupBy(F.col("product_a").alias("product_id"))
         .agg(F.array_sort(F.collect_list(partner)).alias("partners"))
     )
-    offered = (
-        owned.join(counts, "customer_unique_id")
-        .join(partners, "product_id")
-        .select("customer_unique_id", F.col("product_id").alias("because_of"), F.inline(F.slice("partners", F.lit(1), F.col("owned") + k)))
-        .groupBy("customer_unique_id", F.col("product_b").alias("product_id"), "n")
-        .agg(F.min(F.struct((-F.col("orders_together")).alias("less"), "because_of")).alias("best"))
-        .join(owned, ["customer_unique_id", "product_id"], "left_anti")
+
+    def offers(people: DataFrame, length: Column) -> DataFrame:
+        # The lists are far longer than Spark estimates: never broadcast them.
+        found = people.join(partners.hint("merge"), "product_id").select(
+            "customer_unique_id", F.col("product_id").alias("because_of"), F.inline(F.slice("partners", F.lit(1), length))
+        )
+        return found.withColumnRenamed("product_b", "product_id")
+
+    only = offers(owned.where("owned = 1"), F.lit(k)).withColumnRenamed("place", "position")
+    several = owned.where("owned > 1")
+    offer = F.struct((-F.col("orders_together")).alias("less"), "because_of", "n")
+    best = (
+        offers(several, F.col("owned") + k)
+        .select("customer_unique_id", "product_id", offer.alias("offer"))
+        .unionByName(several.select("customer_unique_id", "product_id", F.lit(True).alias("has")), allowMissingColumns=True)
+        .repartition("customer_unique_id")
+        .groupBy("customer_unique_id", "product_id")
+        .agg(F.min("offer").alias("best"), F.max("has").alias("has"))
+        .where("has IS NULL")
     )
-    rank = F.row_number().over(Window.partitionBy("customer_unique_id").orderBy("best.less", "n", "product_id"))
-    return offered.select(
+    ranked = best.select(
         "customer_unique_id",
-        rank.cast("bigint").alias("position"),
+        F.row_number().over(person.orderBy("best.less", "best.n", "product_id")).alias("position"),
         "product_id",
-        F.col("best.because_of").alias("because_of"),
+        "best.because_of",
         (-F.col("best.less")).alias("orders_together"),
     ).where(F.col("position") <= k)
+    columns = ["customer_unique_id", F.col("position").cast("bigint").alias("position"), "product_id", "because_of", "orders_together"]
+    return only.select(*columns).unionByName(ranked.select(*columns))
 
 
 def run_rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -93,4 +114,5 @@ def run_rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
     t = load_clean(spark, source_dir)
-    return product_recommendations(freeze(t.product_lines), freeze(t.orders), t.customers)
+    orders = freeze(t.orders.select("order_id", "customer_id", "order_status"))
+    return product_recommendations(t.product_lines, orders, t.customers)

@@ -8,6 +8,7 @@ from feira.operators.changes import apply_changes, table_changes
 from feira.operators.quantiles import values_at_shares
 from feira.plans import delivery
 from feira.plans.load import load_clean
+from feira.plans.people import product_recommendations
 
 ORDER = (
     "order_id string, order_status string, order_purchase_timestamp timestamp_ntz, order_delivered_carrier_date timestamp_ntz, "
@@ -86,3 +87,16 @@ def test_late_risk_without_deliveries(spark, scratch):
     customers = spark.createDataFrame([("c", None)], "customer_id string, customer_state string")
     assert [tuple(r) for r in delivery.late_delivery_risk(orders, customers, f"{scratch}/m").collect()] == [("o", None)]
     assert delivery.late_delivery_risk(orders.limit(0), customers, f"{scratch}/n").count() == 0
+
+
+def test_offers_are_dealt_out_by_person_once(spark):
+    def table(sql, columns):
+        return spark.sql(f"SELECT * FROM VALUES {sql} AS t({columns})")
+
+    orders = table("('1', 'a', 'delivered'), ('2', 'b', 'delivered'), ('3', 'b', 'delivered'), ('4', 'c', 'delivered')", "order_id, customer_id, order_status")
+    items = table("('1', 'p'), ('1', 'q'), ('2', 'p'), ('2', 'r'), ('3', 'q'), ('4', 'p')", "order_id, product_id")
+    people = table("('a', 'ann'), ('b', 'bo'), ('c', 'cy')", "customer_id, customer_unique_id")
+    offers = product_recommendations(items, orders, people)
+    plan = offers._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(customer_unique_id") == 1 and "BroadcastExchange" not in plan
+    assert sorted(map(tuple, offers.collect())) == [("ann", 1, "r", "p", 1), ("cy", 1, "r", "p", 1), ("cy", 2, "q", "p", 1)]
