@@ -233,11 +233,16 @@ def run_kpi_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 # Ingestion -----------------------------------------------------------------------------
 
 
+#: Rows in a CSV file at most: fields may hold line breaks, so one task has to read a whole file.
+CSV_ROWS = 250_000
+
+
 def write_raw_csv(df: DataFrame, path: str) -> None:
     """Write a raw table as header CSV: every field quoted, quotes doubled, null as empty."""
     (
         df.select(*data_columns(df))
         .write.mode("overwrite")
+        .option("maxRecordsPerFile", CSV_ROWS)
         .option("header", True)
         .option("quoteAll", True)
         .option("escape", '"')

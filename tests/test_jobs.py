@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feira.operators.cleaning import clean_products
+from feira.plans import jobs
 from feira.plans.incremental import merge_batch
 from feira.plans.jobs import (
     PublishBlocked,
@@ -22,6 +23,7 @@ from feira.plans.jobs import (
 )
 from feira.plans.kpis import KpiSet, kpis_of
 from feira.plans.load import load_clean, load_raw
+from feira.schemas import RAW_SCHEMAS
 from feira.sources.raw import read_raw
 
 from rawdata import write_raw_folder
@@ -101,6 +103,16 @@ def test_csv_ingestion_maps_missing_tokens(spark, scratch):
     )
 
 
+def test_large_extracts_become_many_csv_files(spark, scratch, monkeypatch):
+    monkeypatch.setattr(jobs, "CSV_ROWS", 10)
+    columns = [f"'{c}' || id AS {c}" for c in RAW_SCHEMAS["orders_raw"].fieldNames()]
+    df = spark.range(0, 25, 1, 1).selectExpr(*columns)
+    folder = os.path.join(scratch, "csv")
+    write_raw_csv(df, folder)
+    assert len([name for name in os.listdir(folder) if name.endswith(".csv")]) == 3
+    assert sorted(read_raw_extracts(spark, folder, "orders_raw").collect()) == sorted(df.collect())
+
+
 def test_incremental_trend_equals_full_and_rerun_is_noop(spark, small_dir, scratch):
     orders = read_raw(spark, small_dir, "orders_raw", with_position=True)
     items = read_raw(spark, small_dir, "order_items_raw", with_position=True)
