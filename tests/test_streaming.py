@@ -78,3 +78,25 @@ def test_a_running_revenue_stream_keeps_only_the_last_results(spark, small_dir,
     t = load_clean(spark, small_dir)
     want = monthly_revenue(t.orders, t.lines)
     assert sorted(p.revenue_result(spark, out, "month").collect(), key=str) == sorted(want.collect(), key=str)
+
+
+def test_state_is_kept_outside_the_heap_unless_the_session_names_a_store(spark, scratch):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    spark.range(20).selectExpr("id % 5 AS id").write.parquet(os.path.join(scratch, "in"))
+
+    def state(name):
+        rows = spark.readStream.schema("id long").parquet(os.path.join(scratch, "in")).dropDuplicates()
+        writer = rows.writeStream.format("parquet").option("path", os.path.join(scratch, name))
+        writer = writer.option("checkpointLocation", os.path.join(scratch, f"{name}-ck")).trigger(availableNow=True)
+        query = p._start(writer, spark, 2)
+        query.awaitTermination()
+        assert spark.read.parquet(os.path.join(scratch, name)).count() == 5
+        return query.lastProgress["stateOperators"][0]
+
+    assert any(name.startswith("rocksdb") for name in state("usual")["customMetrics"])
+    assert spark.conf.get(key, None) is None
+    spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider")
+    try:
+        assert not any(name.startswith("rocksdb") for name in state("named")["customMetrics"])
+    finally:
+        spark.conf.unset(key)
