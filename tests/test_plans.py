@@ -8,6 +8,7 @@ import io
 import pytest
 
 from feira.plans import analytics, kpis, quality, questions, reports
+from feira.plans.load import load_clean
 
 
 def plan_text(df) -> str:
@@ -76,3 +77,15 @@ def test_revenue_queries_clean_each_table_once(spark, small_dir, run):
     scans = [line for line in plan.splitlines() if "Relation [" in line]
     for column in ("order_purchase_timestamp", "product_category_name"):
         assert sum(column in line for line in scans) == 1
+
+
+def test_clean_lines_are_shuffled_once_by_order(spark, small_dir):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = load_clean(spark, small_dir).lines._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    exchanges = [line for line in text.splitlines() if "Exchange hashpartitioning(" in line]
+    # By product, by order, and the lookups' own; none by whole lines or whole orders.
+    assert exchanges and not any("order_item_id" in line or "order_status" in line for line in exchanges)
