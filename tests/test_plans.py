@@ -7,8 +7,8 @@ import io
 
 import pytest
 
-from feira.plans import analytics, kpis, quality, questions, reports
-from feira.plans.load import load_clean
+from feira.plans import analytics, jobs, kpis, quality, questions, reports
+from feira.plans.load import load_clean, load_raw
 
 
 def plan_text(df) -> str:
@@ -89,3 +89,8 @@ def test_clean_lines_are_shuffled_once_by_order(spark, small_dir):
     exchanges = [line for line in text.splitlines() if "Exchange hashpartitioning(" in line]
     # By product, by order, and the lookups' own; none by whole lines or whole orders.
     assert exchanges and not any("order_item_id" in line or "order_status" in line for line in exchanges)
+
+
+def test_round_trip_cleans_the_extracts_once(spark, small_dir):
+    plan = jobs.cleaning_round_trip(load_raw(spark, small_dir))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Relation [" not in plan  # the comparison starts from frozen clean tables
