@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from feira.operators.cleaning import clean_products
 from feira.plans.load import load_clean
 from feira.plans.questions import monthly_revenue
+from feira.schemas import RAW_SCHEMAS
 from feira.sources.raw import read_raw
 from feira.streaming import pipelines as p
 
@@ -64,6 +65,28 @@ def test_revenue_and_lines_streams_match_batch(spark, small_dir, scratch):
     assert lines.exceptAll(t.order_items).count() == 0
 
 
+def test_freight_gaps_take_the_median_of_distinct_lines_without_state(spark, scratch):
+    time = "2024-01-01 00:00:00"
+    orders = spark.createDataFrame([("o", "c", "delivered", *[time] * 5)], RAW_SCHEMAS["orders_raw"])
+    rows = [("o", 1, "p", "s", "10.00", "1.00"), ("o", 2, "p", "s", "10.00", "5.00"), ("o", 3, "p", "s", "10.00", None)]
+    for name, copies in (("a", rows), ("b", [rows[1], rows[1]])):
+        spark.createDataFrame(copies, RAW_SCHEMAS["order_items_raw"]).coalesce(1).write.parquet(f"{scratch}/items/{name}")
+    orders.write.parquet(f"{scratch}/orders/a")
+    queries = p.start_clean_order_items(
+        p.read_raw_stream(spark, f"{scratch}/items/*", "order_items_raw", files_per_batch=1),
+        p.read_raw_stream(spark, f"{scratch}/orders/*", "orders_raw"),
+        spark.createDataFrame([("p",)], "product_id string"),
+        spark.createDataFrame([("c",)], "customer_id string"),
+        *(f"{scratch}/{name}" for name in ("lines", "freight", "ck")),
+        state_partitions=2,
+    )
+    for query in queries:
+        query.awaitTermination()
+    assert [len(query.lastProgress["stateOperators"]) for query in queries] == [3, 0]
+    lines = p.finalize_order_items(spark, f"{scratch}/lines", f"{scratch}/freight", f"{scratch}/final")
+    assert sorted((r.order_item_id, r.freight_value) for r in lines.collect()) == [(1, 1.0), (2, 5.0), (3, 3.0)]
+
+
 def test_a_running_revenue_stream_keeps_only_the_last_results(spark, small_dir, scratch, monkeypatch):
     monkeypatch.setattr(p, "KEPT_RESULTS", 2)
     customers = read_raw(spark, small_dir, "customers_raw")
