@@ -9,11 +9,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from feira.operators.cleaning import clean_customers, clean_products
+from feira.operators.cleaning import clean_customers, clean_products, freight_of_lines
 from feira.operators.quantiles import exact_quantiles, fill_with_median
 from feira.operators.surrogate import with_dense_ids
 from feira.plans.load import load_clean, load_raw
 from feira.operators.integrity import cleaning_audit, foreign_key_violations, primary_key_violations, item_surrogate_ids
+from feira.schemas import RAW_SCHEMAS
 
 from rawdata import write_raw_folder
 
@@ -122,3 +123,12 @@ def test_lines_audit_and_orphans(spark, scratch):
     assert audit[("orders", "clean")] == 1
     fk = {(r["relation"], r["key_value"]): r["rows"] for r in foreign_key_violations(t).collect()}
     assert fk == {("order_items.seller_id", "s9"): 1}
+
+
+def test_freight_counts_distinct_lines_without_shuffling_whole_lines(spark):
+    rows = [("o", 1, "p", "s", "10", "2.50"), ("o", 1, "p", "s", "10", "2.50"), ("o", 1, "p", "s", None, "2.50")]
+    rows += [("o", 1, "p", None, "10", "2.50"), ("o", 2, "p", "s", "10", None), ("o", 2, "p", "s", "10", None)]
+    found = freight_of_lines(spark.createDataFrame(rows, RAW_SCHEMAS["order_items_raw"]))
+    assert sorted(str(r.freight_value) for r in found.collect()) == ["2.5", "2.5", "2.5", "None"]
+    shuffles = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange" in line]
+    assert shuffles and not any("seller_id" in line for line in shuffles)

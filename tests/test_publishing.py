@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from feira.functions.formats import day_first_time, iso_time
 from feira.operators.profiling import column_profile
@@ -65,6 +66,20 @@ def test_only_own_loads_replaced_long_ago_are_removed(spark, small_dir, scratch)
     assert found == {(1, False, 2), (2, True, None), (3, True, None), (4, False, 2)}
 
 
+def test_loads_of_laid_out_tables_are_written_without_another_shuffle(spark, small_dir, scratch, monkeypatch):
+    tables = load_clean(spark, small_dir).by_name()
+    laid_out = publishing.lay_out(tables)
+    monkeypatch.setattr(publishing, "write_clustered", None)  # it would shuffle
+    publisher = publishing.Publisher(spark, scratch)
+    for day in (1, 2):
+        publisher.publish(laid_out, dt.datetime(2025, 1, day), laid_out=True)
+    orders = publishing.load_published(spark, scratch).orders
+    assert_same_rows(orders.collect(), tables["orders"].collect())
+    files = orders.groupBy("_metadata.file_path").agg(F.min("customer_id").alias("low"), F.max("customer_id").alias("high"))
+    ranges = sorted((r.low, r.high) for r in files.collect())
+    assert all(before[1] <= after[0] for before, after in zip(ranges, ranges[1:]))
+
+
 def test_csv_reports_are_sorted_by_value(spark, scratch):
     rows = spark.createDataFrame([("a", 9.5), ("b", 1000.0), ("c", 86.0)], "name string, revenue double")
     export_csv(rows, f"{scratch}/r", [rows.revenue.desc()])
